@@ -189,3 +189,253 @@ def skater_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from icecap.operators import quality
     load = ingest.score_load(_tables(spark, data_dir))
     return quality.skater_count_check(load.skaters, load.games, DEFAULT_RULES.players_per_team)
+
+
+# --- salaries ------------------------------------------------------------------
+
+def _slate(spark: SparkSession, data_dir: str):
+    from icecap.plans.slate import SlateJob
+    return SlateJob(_tables(spark, data_dir))
+
+
+def latest_salary_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import salaries as sa
+    return sa.latest_salary_snapshot(_tables(spark, data_dir).salary_files()).select(
+        "slate_id", "file_name", "file_time", "id", "name", "salary")
+
+
+def clean_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).salaries
+
+
+def position_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import salaries as sa
+    return sa.with_position_flags(_tables(spark, data_dir).salary_files()).select(
+        "file_name", "id", "c", "w", "d", "g", "util")
+
+
+def parse_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import salaries as sa
+    return sa.with_matchup(_tables(spark, data_dir).salary_files()).select(
+        "file_name", "id", "away", "home", "opp")
+
+
+def drop_excluded_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import salaries as sa
+    t = _tables(spark, data_dir)
+    snap = sa.latest_salary_snapshot(t.salary_files())
+    return sa.drop_excluded_players(snap, t.exclusions()).select(
+        "slate_id", "file_name", "id", "name")
+
+
+def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import salaries as sa
+    t = _tables(spark, data_dir)
+    names = t.box_scores().select(normalize_name("player").alias("player")).distinct()
+    return sa.resolve_aliases(names, t.name_aliases(), "player", "resolved").select(
+        "player", "resolved")
+
+
+def full_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import salaries as sa
+    names = _tables(spark, data_dir).salary_files().select("name").distinct()
+    return sa.full_name_keys(names)
+
+
+def ambiguous_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import quality
+    return quality.ambiguous_name_keys(_slate(spark, data_dir).salaries)
+
+
+# --- pages and rosters -------------------------------------------------------------
+
+def page_elements(spark: SparkSession, data_dir: str, selector: str = "p") -> DataFrame:
+    """Text of the elements matching ``selector`` (default: paragraphs) of every page."""
+    from icecap.sources.html import page_elements as extract
+    return extract(_tables(spark, data_dir).roster_pages(), selector).select(
+        "page_id", "ord", "text")
+
+
+def page_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).page_dates
+
+
+def choose_roster_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).sources
+
+
+def classify_roster_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).lines.select("page_id", "ord", "team", "pos", "line",
+                                                "players")
+
+
+def explode_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).listed
+
+
+def fill_down_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import rosters as ro
+    return ro.fill_down_team(ro.primary_paragraphs(_slate(spark, data_dir).elements))
+
+
+def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).lines.select("page_id", "ord", "line")
+
+
+def incomplete_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import rosters as ro
+    return ro.incomplete_rosters(_slate(spark, data_dir).lines)
+
+
+def price_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).priced.select("slate_id", "player", "pos", "line", "id",
+                                                 "salary", "team", "opp")
+
+
+def short_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).page_keys.select("page_id", "ord", "first", "last7")
+
+
+def match_by_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).matched.select("slate_id", "id", "name", "team", "pos",
+                                                  "line")
+
+
+def unmatched_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import rosters as ro
+    job = _slate(spark, data_dir)
+    return ro.unmatched_name_keys(job.fallback_keys, job.salaries)
+
+
+def slate_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each slate's projected roster from its chosen page source, priced."""
+    job = _slate(spark, data_dir)
+    job.source_warnings()
+    return job.roster.select("slate_id", "player", "id", "salary", "team", "pos", "line",
+                             "source")
+
+
+def off_slate_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).off_slate_players
+
+
+def players_without_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import quality
+    return quality.players_without_line(_slate(spark, data_dir).roster)
+
+
+def unpriced_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import quality
+    job = _slate(spark, data_dir)
+    return quality.unpriced_players(job.priced, job.off_slate_players)
+
+
+def roster_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import quality
+    from icecap.operators import salaries as sa
+    job = _slate(spark, data_dir)
+    snap = sa.latest_salary_snapshot(job.t.salary_files())
+    return quality.roster_count_check(job.roster, snap, job.off_slate_players)
+
+
+def duplicate_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import quality
+    return quality.duplicate_players(_slate(spark, data_dir).roster)
+
+
+# --- form and pool -------------------------------------------------------------
+
+def game_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).form.recency()
+
+
+def skater_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).form.skaters()
+
+
+def goalie_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).form.goalies()
+
+
+def combine_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).form.combined()
+
+
+def keep_freshest_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).freshest.select("slate_id", "id", "player", "last_game")
+
+
+def one_row_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).pool.select("slate_id", "player", "id")
+
+
+def player_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per slate and name: salary, flags, recent form and ``pred``."""
+    return _slate(spark, data_dir).pool.select(
+        "slate_id", "player", "id", "pos", "line", "salary", "team", "opp", "dk_pts",
+        "c", "w", "d", "g", "util", "avg_fpts", "max_fpts", "sd_pct", "last_game", "pred",
+        "source")
+
+
+def blend_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).blended.select("slate_id", "id", "objective")
+
+
+def players_without_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import quality
+    return quality.players_without_history(_slate(spark, data_dir).pool)
+
+
+# --- lineups -------------------------------------------------------------------
+
+def lineup_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import lineups as lu
+    job = _slate(spark, data_dir)
+    return lu.lineup_candidates(job.skaters, job.goalies)
+
+
+def best_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen skaters of every goalie of every slate."""
+    return _slate(spark, data_dir).picks
+
+
+def lineup_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import lineups as lu
+    return lu.lineup_optimum(_slate(spark, data_dir).picks)
+
+
+def assemble_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import lineups as lu
+    job = _slate(spark, data_dir)
+    return lu.assemble_lineup(job.picks, job.pool, job.goalies)
+
+
+def stack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).members.select("slate_id", "goalie_id", "id", "team",
+                                                  "line", "stack")
+
+
+def lineup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).summary
+
+
+def skater_team_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import lineups as lu
+    return lu.skater_team_count(_slate(spark, data_dir).members)
+
+
+def nest_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from icecap.operators import lineups as lu
+    job = _slate(spark, data_dir)
+    return lu.nest_lineups(job.members, job.summary, job.goalies)
+
+
+def rank_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lineups of every slate, ranked by prediction, ceiling and stack score."""
+    job = _slate(spark, data_dir)
+    job.source_warnings()
+    return job.ranked
+
+
+def top_lineup_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slate(spark, data_dir).top_sheet()
