@@ -439,3 +439,13 @@ def rank_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_lineup_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return _slate(spark, data_dir).top_sheet()
+
+
+def stream_game_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Stored games after streaming the folder's result file into an empty store."""
+    from icecap.streaming.game_stream import run_game_stream
+    root = scratch_path(spark, "stream")
+    store = HistoryStore(spark, f"{root}/store")
+    run_game_stream(_tables(spark, data_dir), data_dir, store, f"{root}/checkpoint", as_of,
+                    file_glob="game_info.parquet")
+    return store.games().select(*gm.GAME_COLUMNS)

@@ -45,7 +45,7 @@ def goalie_rows(box: DataFrame) -> DataFrame:
     """Replay-free goalie box rows (identity columns) with display names."""
     return (unique_box_scores(box).where(F.col("position") == "G")
             .select(normalize_name("player").alias("player"), "team", "opponent",
-                    "game_id", "is_home"))
+                    "game_id", "is_home").distinct())
 
 
 def skater_points(box: DataFrame, rules: SkaterRules = SkaterRules()) -> DataFrame:
