@@ -8,54 +8,66 @@ at most the cap. Players without UTIL may be added on top when they help.
 A 0/1 knapsack dynamic program over states (UTIL count, C, W and D counts
 capped at their minimums, salary in units of the salaries' greatest common
 divisor) answers every cap - every goalie facing the same opponent - from one
-table. Ties: highest objective, then lowest salary, then smaller ids preferred.
-Objectives are summed as integers (in 1/400 when exact, else in millionths),
-so equal totals compare equal.
+table. Ties: highest objective, then lowest salary, then a fixed rule that
+walks players by ascending id and keeps each one when an equally good lineup
+with it exists under the choices made so far - deterministic for a given set
+of candidates, whatever their input order. Objectives are summed as integers
+(in 1/400 when that is exact, else in millionths), so equal totals compare equal.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
 from math import gcd
 
 import numpy as np
 
-NEG = np.int64(-(2 ** 62))
 
+def prune_dominated(salary, value, flags, util, ids, keep: int):
+    """Indices of the players that some optimal lineup may need.
 
-def prune_dominated(salary, value, flags, util, keep: int):
-    """Indices of players not dominated by ``keep`` others of the same flags.
-
-    A UTIL player with at least ``keep`` same-flag players that cost no more and
-    score no less can be swapped out of any lineup without loss, so it is never
-    needed. Players without UTIL are always kept.
+    A UTIL player is dominated by another UTIL player whose flags include its
+    flags, who costs no more and scores no less (ties ordered by a fixed key).
+    With ``keep`` or more dominators, some dominator is always free to replace
+    it without loss, so it is never needed. Players without UTIL are kept.
     """
     n = len(salary)
-    keep_mask = np.ones(n, dtype=bool)
-    classes = {}
-    for i in range(n):
-        if util[i]:
-            classes.setdefault(tuple(flags[i]), []).append(i)
-    for members in classes.values():
-        if len(members) <= keep:
-            continue
-        m = np.array(members)
-        order = m[np.lexsort((m, -value[m], salary[m]))]
-        vals = value[order]
-        for j in range(len(order)):
-            if np.count_nonzero(vals[:j] >= vals[j]) >= keep:
-                keep_mask[order[j]] = False
-    return np.nonzero(keep_mask)[0]
+    if n <= keep:
+        return np.arange(n)
+    order = np.lexsort((ids, -flags.sum(axis=1), -value, salary))
+    rank = np.empty(n, dtype=np.int64)
+    rank[order] = np.arange(n)
+    superset = (flags[:, None, :] >= flags[None, :, :]).all(axis=2)
+    dominates = (superset & (salary[:, None] <= salary[None, :])
+                 & (value[:, None] >= value[None, :]) & (rank[:, None] < rank[None, :])
+                 & util[:, None] & util[None, :])
+    dominated = dominates.sum(axis=0) >= keep
+    return np.nonzero(~dominated)[0]
 
 
 def integer_values(objective: np.ndarray):
     """Objectives as exact integers and their scale."""
-    for scale in (400, 1_000_000):
-        scaled = objective * scale
-        rounded = np.round(scaled)
-        if scale != 400 or np.all(np.abs(scaled - rounded) < 1e-6):
-            return rounded.astype(np.int64), scale
-    raise AssertionError("unreachable")
+    scaled = objective * 400
+    rounded = np.round(scaled)
+    if np.all(np.abs(scaled - rounded) < 1e-6):
+        return rounded.astype(np.int64), 400
+    return np.round(objective * 1_000_000).astype(np.int64), 1_000_000
+
+
+def _capped_shift(a: np.ndarray, axis: int, neg) -> None:
+    """In place: index t takes t-1, and the top index takes the better of top-1 and top."""
+    top = a.shape[axis] - 1
+    idx = [slice(None)] * a.ndim
+
+    def at(i):
+        idx[axis] = i
+        return tuple(idx)
+
+    np.maximum(a[at(top - 1)], a[at(top)], out=a[at(top)])
+    if top > 1:
+        a[at(slice(1, top))] = a[at(slice(0, top - 1))].copy()
+    a[at(0)] = neg
 
 
 def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w=3,
@@ -79,7 +91,7 @@ def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w
     ids, salary, objective, flags, util = (ids[fits], salary[fits], objective[fits],
                                            flags[fits], util[fits])
     values, scale = integer_values(objective)
-    kept = prune_dominated(salary, values, flags, util, skaters)
+    kept = prune_dominated(salary, values, flags, util, ids, skaters)
     # Larger ids first, so the backward walk meets smaller ids first and keeps them on ties.
     kept = kept[np.argsort(-ids[kept], kind="stable")]
     ids, salary, values, flags, util = ids[kept], salary[kept], values[kept], flags[kept], util[kept]
@@ -89,74 +101,75 @@ def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w
     unit = reduce(gcd, [int(s) for s in salary if s > 0], 0) or 1
     units = salary // unit
     top = max_cap // unit
-    caps_dim = (min_c + 1, min_w + 1, min_d + 1)
-    shape = (skaters + 1, *caps_dim, top + 1)
+    mins = (min_c, min_w, min_d)
+    shape = (skaters + 1, min_c + 1, min_w + 1, min_d + 1, top + 1)
     size = int(np.prod(shape))
-    if size > max_states:
+    if size * (n + 1) > max_states * 16 or size > max_states:
         raise ValueError(
-            f"lineup table of {size} states exceeds max_states={max_states}; "
+            f"lineup table of {size} states x {n} players exceeds max_states={max_states}; "
             f"salary unit {unit} is too fine for a cap of {max_cap}")
-    dp = np.full(shape, NEG, dtype=np.int64)
-    dp[0, 0, 0, 0, 0] = 0
-    codes = np.zeros((n, *shape), dtype=np.uint8)
+    bound = int(np.abs(values).sum()) + 1
+    dtype = np.int32 if bound < 2 ** 28 else np.int64
+    neg = dtype(-(2 ** 30)) if dtype is np.int32 else dtype(-(2 ** 62))
+    valid = neg // 2
+    hist = np.empty((n + 1, *shape), dtype=dtype)
+    hist[0].fill(neg)
+    hist[0][0, 0, 0, 0, 0] = 0
+    taken = np.empty(shape, dtype=dtype)
     for k in range(n):
-        val, code = dp, np.zeros(shape, dtype=np.uint8)
-        if util[k]:
-            v2 = np.full(shape, NEG, dtype=np.int64)
-            c2 = np.zeros(shape, dtype=np.uint8)
-            v2[1:], c2[1:] = val[:-1], code[:-1]
-            val, code = v2, c2
-        for axis, bit in ((1, 2), (2, 4), (3, 8)):
-            if not flags[k, axis - 1]:
-                continue
-            cap = shape[axis] - 1
-            v2 = np.full(shape, NEG, dtype=np.int64)
-            c2 = np.zeros(shape, dtype=np.uint8)
-            lo = [slice(None)] * 5
-            hi = [slice(None)] * 5
-            lo[axis], hi[axis] = slice(0, cap - 1), slice(1, cap)
-            v2[tuple(hi)], c2[tuple(hi)] = val[tuple(lo)], code[tuple(lo)]
-            at_cap = [slice(None)] * 5
-            below = [slice(None)] * 5
-            at_cap[axis], below[axis] = cap, cap - 1
-            from_cap = val[tuple(at_cap)] > val[tuple(below)]
-            v2[tuple(at_cap)] = np.where(from_cap, val[tuple(at_cap)], val[tuple(below)])
-            c2[tuple(at_cap)] = np.where(from_cap, code[tuple(at_cap)] | bit, code[tuple(below)])
-            val, code = v2, c2
-        s = int(units[k])
-        if s:
-            v2 = np.full(shape, NEG, dtype=np.int64)
-            c2 = np.zeros(shape, dtype=np.uint8)
-            if s <= top:
-                v2[..., s:], c2[..., s:] = val[..., :top + 1 - s], code[..., :top + 1 - s]
-            val, code = v2, c2
-        taken = np.where(val > NEG // 2, val + values[k], NEG)
-        take = (taken >= dp) & (taken > NEG // 2)
-        codes[k] = np.where(take, code | 1, 0)
-        dp = np.where(take, taken, dp)
-    final = dp[skaters, min_c, min_w, min_d]
+        dp = hist[k]
+        u, s = int(util[k]), int(units[k])
+        taken.fill(neg)
+        if s <= top:
+            taken[u:, :, :, :, s:] = dp[:skaters + 1 - u, :, :, :, :top + 1 - s]
+        for axis in range(3):
+            if flags[k, axis]:
+                _capped_shift(taken, axis + 1, neg)
+        taken += dtype(values[k])
+        np.maximum(dp, taken, out=hist[k + 1])
+    final = hist[n][skaters, min_c, min_w, min_d]
     for gi, cap in enumerate(caps):
         if cap < 0:
             continue
         reach = final[:cap // unit + 1]
         best = reach.max()
-        if best <= NEG // 2:
+        if best <= valid:
             continue
         s = int(np.nonzero(reach == best)[0][0])
-        state = [skaters, min_c, min_w, min_d, s]
+        state = (skaters, min_c, min_w, min_d, s)
         chosen = []
-        for k in range(n - 1, -1, -1):
-            code = codes[k][tuple(state)]
-            if not code & 1:
+        for k in range(n, 0, -1):
+            cur = hist[k][state]
+            item = k - 1
+            pred = _taken_from(hist[k - 1], state, cur, item, util, flags, units, values,
+                               mins, valid)
+            if pred is None:
                 continue
-            chosen.append(int(ids[k]))
-            if util[k]:
-                state[0] -= 1
-            for axis, bit in ((1, 2), (2, 4), (3, 8)):
-                if flags[k, axis - 1]:
-                    cap_i = shape[axis] - 1
-                    if not (state[axis] == cap_i and code & bit):
-                        state[axis] -= 1
-            state[4] -= int(units[k])
-        result[gi] = (sorted(chosen), best / scale, s * unit)
+            chosen.append(int(ids[item]))
+            state = pred
+        result[gi] = (sorted(chosen), int(best) / scale, s * unit)
     return result
+
+
+def _taken_from(prev, state, cur, item, util, flags, units, values, mins, valid):
+    """The state before ``item`` if taking it explains ``cur``; None if not taken."""
+    cnt, cc, ww, dd, s = state
+    cnt -= int(util[item])
+    s -= int(units[item])
+    if cnt < 0 or s < 0:
+        return None
+    options = []
+    for axis, x in enumerate((cc, ww, dd)):
+        if not flags[item, axis]:
+            options.append((x,))
+        elif x == mins[axis]:
+            options.append((x - 1, x))
+        else:
+            options.append((x - 1,))
+    for c2, w2, d2 in product(*options):
+        if min(c2, w2, d2) < 0:
+            continue
+        before = prev[cnt, c2, w2, d2, s]
+        if before > valid and before + values[item] == cur:
+            return (cnt, c2, w2, d2, s)
+    return None

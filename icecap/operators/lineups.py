@@ -101,8 +101,13 @@ def solve_lineups(skaters: DataFrame, goalies: DataFrame,
             {"slate_id": "int64", "goalie_id": "int64", "id": "int64", "objective": "float64",
              "salary_total": "int64"})
 
-    return (cand.unionByName(gk).groupBy("slate_id", "group_opp")
-            .applyInPandas(run, PICKS_SCHEMA))
+    # The solve is CPU-bound on little data, so adaptive coalescing would pack
+    # it into a few tasks; an explicit partition count keeps every core busy.
+    spark = skaters.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (cand.unionByName(gk).repartition(parts, "slate_id", "group_opp")
+            .groupBy("slate_id", "group_opp").applyInPandas(run, PICKS_SCHEMA))
 
 
 def lineup_optimum(picks: DataFrame) -> DataFrame:

@@ -149,7 +149,11 @@ class SlateJob:
 
     @cached_property
     def picks(self) -> DataFrame:
-        return lu.solve_lineups(self.skaters, self.goalies, self.rules.lineup)
+        """Chosen skaters per goalie, solved once and staged for the later stages."""
+        picks = lu.solve_lineups(self.skaters, self.goalies, self.rules.lineup)
+        path = scratch_path(self.t.spark, "picks")
+        picks.write.parquet(path)
+        return self.t.spark.read.parquet(path)
 
     @cached_property
     def members(self) -> DataFrame:

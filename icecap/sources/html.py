@@ -162,6 +162,8 @@ def page_elements(pages: DataFrame, selectors: list[str] | str, page_id: str = "
                         out["selector"].append(sel)
                         out["ord"].append(i)
                         out["text"].append(text)
+            if not out["page_id"]:
+                continue
             yield pd.DataFrame(out, columns=["page_id", "selector", "ord", "text"]).astype(
                 {"page_id": "int64", "ord": "int32"})
 
