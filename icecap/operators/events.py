@@ -14,14 +14,16 @@ EVENT_COLUMNS = ["game_id", "event_index", "session", "game_period", "event_type
 def unique_events(plays: DataFrame, event_types=None) -> DataFrame:
     """Plays with feed replays removed: one row per (game_id, event_index).
 
-    The filter on event type is pushed into the scan. Rows are hash-partitioned
-    by game once; removing replays and every later per-game or per-game-and-
-    player aggregate then runs inside those partitions without another shuffle.
+    Replays are exact copies, so a hash ``distinct`` removes them; unlike a
+    keep-first de-duplication it lets later filters on any event column pass
+    below it into the Parquet scan. Rows are hash-partitioned by game once;
+    removing replays and every later per-game or per-game-and-player aggregate
+    then runs inside those partitions without another shuffle.
     """
     df = plays.select(*EVENT_COLUMNS)
     if event_types is not None:
         df = df.where(F.col("event_type").isin(*event_types))
-    return df.repartition("game_id").dropDuplicates(["game_id", "event_index"])
+    return df.repartition("game_id").distinct()
 
 
 def scoring_events(plays: DataFrame) -> DataFrame:

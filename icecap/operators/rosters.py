@@ -37,9 +37,17 @@ MIN_LINES = {"F": 4, "D": 3, "G": 2}
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Every element the roster steps use, parsed once per page."""
-    meta = pages.select("page_id", "slate_id", "source")
-    return page_elements(pages, ALL_SELECTORS).join(meta, "page_id", "inner")
+    """Every element the roster steps use, parsed once per page.
+
+    Pages are few but each parse is CPU work, so they are spread over at least
+    as many tasks as the cluster has cores before parsing.
+    """
+    spark = pages.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = pages.select("page_id", "slate_id", "source", "html").repartition(parts, "page_id")
+    parsed = page_elements(spread, ALL_SELECTORS)
+    return parsed.join(spread.select("page_id", "slate_id", "source"), "page_id", "inner")
 
 
 def page_dates(pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:

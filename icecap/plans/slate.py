@@ -56,7 +56,10 @@ class SlateJob:
     # --- pages and rosters ----------------------------------------------------
     @cached_property
     def elements(self) -> DataFrame:
-        return ro.parsed_pages(self.t.roster_pages())
+        """Every page parsed once, staged: dates, lines and name keys all read it."""
+        path = scratch_path(self.t.spark, "elements")
+        ro.parsed_pages(self.t.roster_pages()).write.parquet(path)
+        return self.t.spark.read.parquet(path)
 
     @cached_property
     def page_dates(self) -> DataFrame:
