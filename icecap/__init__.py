@@ -19,4 +19,13 @@ Modules:
 * ``jobs``      - one callable per named query, taking (spark, data_dir).
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The executor-side steps (page parsing, the lineup solver) are functions of
+# this package. Pickling them by value ships their code with each task, so
+# executors need no installed copy of the package and no shared path to it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
