@@ -13,24 +13,37 @@ walks players by ascending id and keeps each one when an equally good lineup
 with it exists under the choices made so far - deterministic for a given set
 of candidates, whatever their input order. Objectives are summed as integers
 (in 1/400 when that is exact, else in millionths), so equal totals compare equal.
+
+Memory: the table itself is two layers; the walk back needs one byte per state
+and candidate (whether taking the candidate explains the state, and which
+predecessor a capped C/W/D count came from). When those bytes exceed
+``max_decision_bytes`` the candidates are cut into chunks: the forward pass
+keeps only the table at each chunk start, and the walk back recomputes one
+chunk's bytes at a time for all caps together. Any candidate count is solved
+exactly; a large one costs a second forward pass instead of memory.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import product
 from math import gcd
 
 import numpy as np
 
+TAKEN = 1
+# Bit per capped count (C, W, D): set when the predecessor had one less at the cap.
+LOWER_BITS = (2, 4, 8)
+
 
-def prune_dominated(salary, value, flags, util, ids, keep: int):
+def prune_dominated(salary, value, flags, util, ids, keep: int, block: int = 2048):
     """Indices of the players that some optimal lineup may need.
 
     A UTIL player is dominated by another UTIL player whose flags include its
     flags, who costs no more and scores no less (ties ordered by a fixed key).
     With ``keep`` or more dominators, some dominator is always free to replace
     it without loss, so it is never needed. Players without UTIL are kept.
+    Dominators are counted ``block`` players at a time, so memory stays
+    bounded by ``block`` x candidates.
     """
     n = len(salary)
     if n <= keep:
@@ -38,12 +51,15 @@ def prune_dominated(salary, value, flags, util, ids, keep: int):
     order = np.lexsort((ids, -flags.sum(axis=1), -value, salary))
     rank = np.empty(n, dtype=np.int64)
     rank[order] = np.arange(n)
-    superset = (flags[:, None, :] >= flags[None, :, :]).all(axis=2)
-    dominates = (superset & (salary[:, None] <= salary[None, :])
-                 & (value[:, None] >= value[None, :]) & (rank[:, None] < rank[None, :])
-                 & util[:, None] & util[None, :])
-    dominated = dominates.sum(axis=0) >= keep
-    return np.nonzero(~dominated)[0]
+    counts = np.zeros(n, dtype=np.int64)
+    for lo in range(0, n, block):
+        sl = slice(lo, min(lo + block, n))
+        superset = (flags[sl, None, :] >= flags[None, :, :]).all(axis=2)
+        dominates = (superset & (salary[sl, None] <= salary[None, :])
+                     & (value[sl, None] >= value[None, :]) & (rank[sl, None] < rank[None, :])
+                     & util[sl, None] & util[None, :])
+        counts += dominates.sum(axis=0)
+    return np.nonzero(counts < keep)[0]
 
 
 def integer_values(objective: np.ndarray):
@@ -55,27 +71,73 @@ def integer_values(objective: np.ndarray):
     return np.round(objective * 1_000_000).astype(np.int64), 1_000_000
 
 
-def _capped_shift(a: np.ndarray, axis: int, neg) -> None:
-    """In place: index t takes t-1, and the top index takes the better of top-1 and top."""
-    top = a.shape[axis] - 1
-    idx = [slice(None)] * a.ndim
+def _at(ndim: int, axis: int, index):
+    idx = [slice(None)] * ndim
+    idx[axis] = index
+    return tuple(idx)
+
+
+class _Table:
+    """Forward pass of the dynamic program over a fixed candidate order."""
 
-    def at(i):
-        idx[axis] = i
-        return tuple(idx)
+    def __init__(self, units, values, flags, util, shape, dtype, neg):
+        self.units, self.values, self.flags, self.util = units, values, flags, util
+        self.shape, self.dtype, self.neg = shape, dtype, neg
+        self.taken = np.empty(shape, dtype=dtype)
 
-    np.maximum(a[at(top - 1)], a[at(top)], out=a[at(top)])
-    if top > 1:
-        a[at(slice(1, top))] = a[at(slice(0, top - 1))].copy()
-    a[at(0)] = neg
+    def start(self):
+        dp = np.full(self.shape, self.neg, dtype=self.dtype)
+        dp[0, 0, 0, 0, 0] = 0
+        return dp
+
+    def run(self, dp, lo: int, hi: int, codes=None):
+        """Advance ``dp`` over candidates lo..hi-1; fill ``codes[k - lo]`` when given."""
+        nxt = np.empty_like(dp)
+        for k in range(lo, hi):
+            self._step(dp, k, nxt, None if codes is None else codes[k - lo])
+            dp, nxt = nxt, dp
+        return dp
+
+    def _step(self, dp, k, out, code):
+        taken, neg = self.taken, self.neg
+        skaters, top = self.shape[0] - 1, self.shape[-1] - 1
+        u, s = int(self.util[k]), int(self.units[k])
+        if s <= top:
+            taken[:u] = neg
+            taken[u:, :, :, :, :s] = neg
+            taken[u:, :, :, :, s:] = dp[:skaters + 1 - u, :, :, :, :top + 1 - s]
+        else:
+            taken.fill(neg)
+        if code is not None:
+            code.fill(0)
+        # D, then W, then C: on the way back C's predecessor is settled first,
+        # then W's, then D's - the lexicographic order of predecessor states.
+        for axis in (3, 2, 1):
+            cap_at = self.shape[axis] - 1
+            if not self.flags[k, axis - 1] or cap_at == 0:
+                continue
+            below, at_cap = taken[_at(5, axis, cap_at - 1)], taken[_at(5, axis, cap_at)]
+            if code is not None:
+                code[_at(5, axis, cap_at)] |= ((below >= at_cap).astype(np.uint8)
+                                               * np.uint8(LOWER_BITS[axis - 1]))
+            np.maximum(below, at_cap, out=at_cap)
+            if cap_at > 1:
+                taken[_at(5, axis, slice(1, cap_at))] = taken[_at(5, axis, slice(0, cap_at - 1))]
+            taken[_at(5, axis, 0)] = neg
+        taken += self.dtype(self.values[k])
+        np.maximum(dp, taken, out=out)
+        if code is not None:
+            code |= (taken >= dp).view(np.uint8)
 
 
 def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w=3,
-          min_d=2, max_states=4_000_000):
+          min_d=2, max_states=4_000_000, max_decision_bytes=1 << 28):
     """Best lineup for each cap.
 
     Returns a list aligned with ``caps``: None when infeasible, else
-    (chosen ids sorted, objective total, salary total).
+    (chosen ids sorted, objective total, salary total). ``max_states`` bounds
+    one layer of the table (it depends on the salary unit, not on the number
+    of candidates); ``max_decision_bytes`` only sets the chunk size.
     """
     ids = np.asarray(ids, dtype=np.int64)
     caps = [int(x) for x in caps]
@@ -104,30 +166,31 @@ def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w
     mins = (min_c, min_w, min_d)
     shape = (skaters + 1, min_c + 1, min_w + 1, min_d + 1, top + 1)
     size = int(np.prod(shape))
-    if size * (n + 1) > max_states * 16 or size > max_states:
+    if size > max_states:
         raise ValueError(
-            f"lineup table of {size} states x {n} players exceeds max_states={max_states}; "
+            f"lineup table of {size} states exceeds max_states={max_states}; "
             f"salary unit {unit} is too fine for a cap of {max_cap}")
     bound = int(np.abs(values).sum()) + 1
     dtype = np.int32 if bound < 2 ** 28 else np.int64
     neg = dtype(-(2 ** 30)) if dtype is np.int32 else dtype(-(2 ** 62))
     valid = neg // 2
-    hist = np.empty((n + 1, *shape), dtype=dtype)
-    hist[0].fill(neg)
-    hist[0][0, 0, 0, 0, 0] = 0
-    taken = np.empty(shape, dtype=dtype)
-    for k in range(n):
-        dp = hist[k]
-        u, s = int(util[k]), int(units[k])
-        taken.fill(neg)
-        if s <= top:
-            taken[u:, :, :, :, s:] = dp[:skaters + 1 - u, :, :, :, :top + 1 - s]
-        for axis in range(3):
-            if flags[k, axis]:
-                _capped_shift(taken, axis + 1, neg)
-        taken += dtype(values[k])
-        np.maximum(dp, taken, out=hist[k + 1])
-    final = hist[n][skaters, min_c, min_w, min_d]
+    table = _Table(units, values, flags, util, shape, dtype, neg)
+
+    chunk = max(1, min(n, max_decision_bytes // size))
+    starts = list(range(0, n, chunk))
+    codes = np.empty((min(chunk, n), *shape), dtype=np.uint8)
+    dp = table.start()
+    if len(starts) == 1:
+        dp = table.run(dp, 0, n, codes)
+        snapshots = None
+    else:
+        snapshots = []
+        for lo in starts:
+            snapshots.append(dp.copy())
+            dp = table.run(dp, lo, min(lo + chunk, n))
+
+    final = dp[skaters, min_c, min_w, min_d]
+    walks = {}
     for gi, cap in enumerate(caps):
         if cap < 0:
             continue
@@ -136,40 +199,40 @@ def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w
         if best <= valid:
             continue
         s = int(np.nonzero(reach == best)[0][0])
-        state = (skaters, min_c, min_w, min_d, s)
-        chosen = []
-        for k in range(n, 0, -1):
-            cur = hist[k][state]
-            item = k - 1
-            pred = _taken_from(hist[k - 1], state, cur, item, util, flags, units, values,
-                               mins, valid)
-            if pred is None:
-                continue
-            chosen.append(int(ids[item]))
-            state = pred
-        result[gi] = (sorted(chosen), int(best) / scale, s * unit)
+        walks[gi] = [(skaters, min_c, min_w, min_d, s), [], int(best), s]
+
+    for j in range(len(starts) - 1, -1, -1):
+        if not walks:
+            break
+        lo, hi = starts[j], min(starts[j] + chunk, n)
+        if snapshots is not None:
+            table.run(snapshots[j], lo, hi, codes)
+        for k in range(hi - 1, lo - 1, -1):
+            code = codes[k - lo]
+            for walk in walks.values():
+                state = walk[0]
+                if not code[state] & TAKEN:
+                    continue
+                walk[0] = _predecessor(code, state, k, util, flags, units, mins)
+                walk[1].append(int(ids[k]))
+
+    for gi, (_, chosen, best, s) in walks.items():
+        result[gi] = (sorted(chosen), best / scale, s * unit)
     return result
 
 
-def _taken_from(prev, state, cur, item, util, flags, units, values, mins, valid):
-    """The state before ``item`` if taking it explains ``cur``; None if not taken."""
-    cnt, cc, ww, dd, s = state
-    cnt -= int(util[item])
-    s -= int(units[item])
-    if cnt < 0 or s < 0:
-        return None
-    options = []
-    for axis, x in enumerate((cc, ww, dd)):
-        if not flags[item, axis]:
-            options.append((x,))
-        elif x == mins[axis]:
-            options.append((x - 1, x))
-        else:
-            options.append((x - 1,))
-    for c2, w2, d2 in product(*options):
-        if min(c2, w2, d2) < 0:
+def _predecessor(code, state, item, util, flags, units, mins):
+    """The state before ``item`` was taken into ``state``, read from its decision bytes."""
+    cnt, *counts, s = state
+    prev = list(counts)
+    for axis in range(3):
+        if not flags[item, axis] or mins[axis] == 0:
+            continue
+        x = counts[axis]
+        if x < mins[axis]:
+            prev[axis] = x - 1
             continue
-        before = prev[cnt, c2, w2, d2, s]
-        if before > valid and before + values[item] == cur:
-            return (cnt, c2, w2, d2, s)
-    return None
+        where = [cnt, *prev, s]
+        if code[tuple(where)] & LOWER_BITS[axis]:
+            prev[axis] = x - 1
+    return (cnt - int(util[item]), *prev, s - int(units[item]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from icecap.operators import lineups as lu
 from icecap.operators import pool as pl
-from icecap.operators.lineup_dp import solve
+from icecap.operators.lineup_dp import prune_dominated, solve
 
 
 def brute_force(players, cap, n=8):
@@ -67,6 +67,51 @@ def test_ties_are_deterministic_and_infeasible_cap_has_no_lineup():
     assert again[0][0] == chosen
 
 
+
+def _columns(players):
+    return ([p["id"] for p in players], [p["objective"] for p in players],
+            [p["salary"] for p in players], [p["c"] for p in players],
+            [p["w"] for p in players], [p["d"] for p in players], [True] * len(players))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(player, min_size=8, max_size=16),
+       st.lists(st.sampled_from([30000, 38000, 41000, 45000, 70000]), min_size=1, max_size=4))
+def test_chunked_walk_back_equals_one_pass(players, caps):
+    for i, p in enumerate(players):
+        p.update(id=(i * 7) % 23 + 1 + i * 23, c="C" in p["kind"], w="W" in p["kind"],
+                 d=p["kind"] == "D")
+    whole = solve(*_columns(players), caps)
+    for budget in (1, 3 * 9 * 3 * 4 * 3 * 701):
+        assert solve(*_columns(players), caps, max_decision_bytes=budget) == whole
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(player, min_size=8, max_size=40))
+def test_pruning_in_blocks_equals_pruning_at_once(players):
+    import numpy as np
+    salary = np.array([p["salary"] for p in players], dtype=np.int64)
+    value = np.array([round(p["objective"] * 4) for p in players], dtype=np.int64)
+    flags = np.array([("C" in p["kind"], "W" in p["kind"], p["kind"] == "D") for p in players])
+    util = np.ones(len(players), dtype=bool)
+    ids = np.arange(len(players))
+    at_once = prune_dominated(salary, value, flags, util, ids, 8, block=len(players))
+    assert list(prune_dominated(salary, value, flags, util, ids, 8, block=3)) == list(at_once)
+
+
+def test_zero_minimum_drops_that_position_rule():
+    ids = list(range(1, 11))
+    objective = [9, 8, 7, 6, 5, 4, 3, 2, 1, 10]
+    c = [False] * 9 + [True]
+    w = [True] * 6 + [False] * 4
+    d = [False] * 6 + [True] * 4
+    got = solve(ids, objective, [3000] * 10, c, w, d, [True] * 10, [24000], min_c=0,
+                min_w=3, min_d=2)[0]
+    combos = [k for k in itertools.combinations(range(10), 8)
+              if sum(w[i] for i in k) >= 3 and sum(d[i] for i in k) >= 2]
+    best = max(sum(objective[i] for i in k) for k in combos)
+    assert got[1] == best and len(got[0]) == 8
+
 # One made-up slate: AAA plays BBB and CCC plays DDD; every skater is UTIL.
 SKATERS = [
     (1, "AAA", "C", 1, 8500, 18, 17, 40, 0.5), (2, "AAA", "W", 1, 7500, 15, 16, 35, 0.6),
