@@ -173,7 +173,7 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every counted game to a new store twice; the replay adds nothing."""
     t = _tables(spark, data_dir)
     store = HistoryStore(spark, scratch_path(spark, "history"))
-    load = ingest.stage(ingest.score_load(t), scratch_path(spark, "stage"))
+    load = ingest.score_and_stage(t, scratch_path(spark, "stage"))
     ingest.append_history(store, load)
     ingest.append_history(store, load)
     return store.games().select("game_id", "season", "game_date")

@@ -82,16 +82,20 @@ def goalie_points(outcomes: DataFrame, saves: DataFrame,
 
 def score_goalie_games(plays: DataFrame, box: DataFrame, schedule: DataFrame,
                        game_info: DataFrame, rules: GoalieRules = GoalieRules(),
-                       games: DataFrame | None = None) -> DataFrame:
+                       games: DataFrame | None = None,
+                       events: DataFrame | None = None) -> DataFrame:
     """One fantasy score row per charged goalie and counted regular-season game.
 
     A charged goalie without a goalie box row keeps its row, with null side,
-    team and points. The output carries ``season`` for partitioned writes.
+    team and points. ``events`` may pass replay-free scoring events already
+    taken from ``plays``. The output carries ``season`` for partitioned writes.
     """
     counted = counted_games(schedule, game_info)
     if games is not None:
         counted = counted.join(games.select("game_id"), "game_id", "left_semi")
-    events = scoring_events(plays).join(counted.select("game_id"), "game_id", "left_semi")
+    if events is None:
+        events = scoring_events(plays)
+    events = events.join(counted.select("game_id"), "game_id", "left_semi")
     saves = goalie_saves(defending_goalie(events), rules)
     box = goalie_rows(box).withColumnRenamed("player", "goalie")
     rows = (saves.join(counted.select("game_id", "season", "home_score", "away_score"),

@@ -86,16 +86,21 @@ def attach_special_points(skaters: DataFrame, sog: DataFrame, shp: DataFrame) ->
 
 def score_skater_games(box: DataFrame, plays: DataFrame, schedule: DataFrame,
                        game_info: DataFrame, rules: SkaterRules = SkaterRules(),
-                       games: DataFrame | None = None) -> DataFrame:
+                       games: DataFrame | None = None,
+                       events: DataFrame | None = None) -> DataFrame:
     """One fantasy score row per skater and counted regular-season game.
 
     ``games`` may restrict the load (any frame with game_id); by default every
-    counted game is scored. The output carries ``season`` for partitioned writes.
+    counted game is scored. ``events`` may pass replay-free scoring events
+    already taken from ``plays`` (shared with the goalie scores). The output
+    carries ``season`` for partitioned writes.
     """
     counted = counted_games(schedule, game_info).select("game_id", "season")
     if games is not None:
         counted = counted.join(games.select("game_id"), "game_id", "left_semi")
-    events = scoring_events(plays).join(counted.select("game_id"), "game_id", "left_semi")
+    if events is None:
+        events = scoring_events(plays)
+    events = events.join(counted.select("game_id"), "game_id", "left_semi")
     skaters = skater_rows(box).join(counted, "game_id", "inner")
     rows = attach_special_points(skaters, shootout_goals(events),
                                  shorthanded_points(events, rules))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from icecap.operators.events import scoring_events
 from icecap.operators.games import GAME_COLUMNS, counted_games, games_to_load
 from icecap.operators.goalies import score_goalie_games
 from icecap.operators.skaters import score_skater_games
@@ -22,20 +23,50 @@ class ScoredLoad:
     goalies: DataFrame
 
 
+def _counted(tables: FeedTables, games: DataFrame | None, info: DataFrame) -> DataFrame:
+    counted = counted_games(tables.schedule(), info)
+    if games is not None:
+        counted = counted.join(games.select("game_id"), "game_id", "left_semi")
+    return counted
+
+
 def score_load(tables: FeedTables, games: DataFrame | None = None,
-               rules: Rules = DEFAULT_RULES, game_info: DataFrame | None = None) -> ScoredLoad:
-    """Games, skater scores and goalie scores of one load (all counted games by default)."""
+               rules: Rules = DEFAULT_RULES, game_info: DataFrame | None = None,
+               events: DataFrame | None = None) -> ScoredLoad:
+    """Games, skater scores and goalie scores of one load (all counted games by default).
+
+    ``events`` may pass the load's replay-free scoring events (see
+    ``score_and_stage``); otherwise each score takes them from the plays.
+    """
     schedule = tables.schedule()
     info = game_info if game_info is not None else tables.game_info()
-    counted = counted_games(schedule, info)
-    if games is not None:
-        counted = counted.join(games.select("game_id"), "game_id", "left_semi")
+    counted = _counted(tables, games, info)
     box, plays = tables.box_scores(), tables.plays()
-    skaters = score_skater_games(box, plays, schedule, info, rules.skater, games)
-    goalies = score_goalie_games(plays, box, schedule, info, rules.goalie, games)
+    skaters = score_skater_games(box, plays, schedule, info, rules.skater, games, events)
+    goalies = score_goalie_games(plays, box, schedule, info, rules.goalie, games, events)
     return ScoredLoad(counted.select(*GAME_COLUMNS), skaters, goalies)
 
 
+def score_and_stage(tables: FeedTables, path: str, games: DataFrame | None = None,
+                    rules: Rules = DEFAULT_RULES,
+                    game_info: DataFrame | None = None) -> ScoredLoad:
+    """Score a load with one pass over the plays and stage it under ``path``.
+
+    The play-by-play is the largest feed. Its replay-free GOAL, SHOT and GEND
+    rows of the load's games are written once; skater and goalie scores (and
+    all of their branches) read that smaller table instead of each scanning
+    and shuffling the plays again.
+    """
+    spark = tables.spark
+    info = game_info if game_info is not None else tables.game_info()
+    counted = _counted(tables, games, info)
+    events = scoring_events(tables.plays()).join(counted.select("game_id"), "game_id",
+                                                 "left_semi")
+    events.write.mode("overwrite").parquet(f"{path}/events")
+    staged = spark.read.parquet(f"{path}/events")
+    return stage(score_load(tables, games, rules, info, staged), path)
+
+
 def stage(load: ScoredLoad, path: str) -> ScoredLoad:
     """Write a load once to shared storage and read it back.
 
@@ -85,6 +116,6 @@ def incremental_ingest(tables: FeedTables, store: HistoryStore, as_of=None,
     candidates = spark.read.parquet(f"{staging}/candidates")
     failed = candidates.join(info.select("game_id"), "game_id", "left_anti")
     store.append_failures(failed)
-    load = stage(score_load(tables, candidates, rules, info), staging)
+    load = score_and_stage(tables, staging, candidates, rules, info)
     append_history(store, load)
     return load.games.select(*GAME_COLUMNS)

@@ -24,7 +24,7 @@ from icecap.operators import lineups as lu
 from icecap.operators import pool as pl
 from icecap.operators import rosters as ro
 from icecap.operators import salaries as sa
-from icecap.plans.ingest import ScoredLoad, score_load, stage
+from icecap.plans.ingest import ScoredLoad, score_and_stage
 from icecap.rules import DEFAULT_RULES, Rules
 from icecap.session import scratch_path
 from icecap.sources.feeds import FeedTables
@@ -117,7 +117,7 @@ class SlateJob:
     def history(self) -> ScoredLoad:
         if self._history is not None:
             return self._history
-        return stage(score_load(self.t, rules=self.rules), scratch_path(self.t.spark, "scores"))
+        return score_and_stage(self.t, scratch_path(self.t.spark, "scores"), rules=self.rules)
 
     @cached_property
     def form(self) -> fm.FormTables:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from icecap.operators.games import games_to_load
-from icecap.plans.ingest import append_history, score_load, stage
+from icecap.plans.ingest import append_history, score_and_stage
 from icecap.rules import DEFAULT_RULES, Rules
 from icecap.session import scratch_path
 from icecap.sources.feeds import SCHEMAS, FeedTables
@@ -30,7 +30,7 @@ def ingest_batch(tables: FeedTables, store: HistoryStore, info: DataFrame, as_of
     staging = scratch_path(spark, "stream-batch")
     games.write.parquet(f"{staging}/candidates")
     games = spark.read.parquet(f"{staging}/candidates")
-    load = stage(score_load(tables, games, rules, game_info=info), staging)
+    load = score_and_stage(tables, staging, games, rules, game_info=info)
     append_history(store, load)
 
 
