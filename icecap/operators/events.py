@@ -16,14 +16,15 @@ def unique_events(plays: DataFrame, event_types=None) -> DataFrame:
 
     Replays are exact copies, so a hash ``distinct`` removes them; unlike a
     keep-first de-duplication it lets later filters on any event column pass
-    below it into the Parquet scan. Rows are hash-partitioned by game once;
-    removing replays and every later per-game or per-game-and-player aggregate
-    then runs inside those partitions without another shuffle.
+    below it into the Parquet scan. The distinct is combined map-side and
+    shuffled on the whole row, so copies collapse before the shuffle and a
+    game with very many events (or copies) still spreads over all tasks; the
+    per-game aggregates after it are partial aggregates too.
     """
     df = plays.select(*EVENT_COLUMNS)
     if event_types is not None:
         df = df.where(F.col("event_type").isin(*event_types))
-    return df.repartition("game_id").distinct()
+    return df.distinct()
 
 
 def scoring_events(plays: DataFrame) -> DataFrame:
