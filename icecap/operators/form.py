@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from icecap.operators.salaries import resolve_aliases
 from icecap.rules import FormRules
+from icecap.session import scratch_path
 
 FORM_COLUMNS = ["slate_id", "player", "n", "avg_fpts", "max_fpts", "sd_pct", "last_game"]
 
@@ -41,28 +42,79 @@ def resolve_history(history: DataFrame, aliases: DataFrame) -> DataFrame:
     return resolve_aliases(history, aliases, "player", "player")
 
 
-def rolling_form(history: DataFrame, games_by_role: dict[str, int]) -> DataFrame:
+ORDER = ["player", "role", "game_date", "game_id", "fpts"]
+
+
+def number_games(history: DataFrame, path: str) -> DataFrame:
+    """History with k: each row's place among its player-role's games, oldest first.
+
+    No task holds a whole player: rows are range-partitioned on (player, role,
+    game_date, game_id, fpts), so a player with very many rows spans several
+    partitions. Each row gets its partition and an id increasing within it;
+    they are staged under ``path`` so a recomputed task sees the same ids.
+    Per partition and player only a count is kept; prefix sums of those counts
+    over partitions (at most one row per partition and player) give each
+    partition's offset, and k = offset + position within the partition.
+    """
+    spark = history.sparkSession
+    ranged = (history.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+              .select("*", F.spark_partition_id().alias("_part"),
+                      F.monotonically_increasing_id().alias("_seq")))
+    ranged.write.parquet(path)
+    ranged = spark.read.parquet(path)
+    spans = ranged.groupBy("_part", "player", "role").agg(
+        F.count(F.lit(1)).alias("_count"), F.min("_seq").alias("_first"))
+    earlier = (Window.partitionBy("player", "role").orderBy("_part")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.select(F.col("_part").alias("_sp"), F.col("player").alias("_splayer"),
+                         F.col("role").alias("_srole"), "_first",
+                         F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_offset"))
+    on = ((F.col("_part") == F.col("_sp")) & F.col("player").eqNullSafe(F.col("_splayer"))
+          & (F.col("role") == F.col("_srole")))
+    k = F.col("_offset") + F.col("_seq") - F.col("_first") + 1
+    cols = [c for c in history.columns]
+    return ranged.join(spans, on, "inner").select(*cols, k.alias("k"))
+
+
+def rolling_form(history: DataFrame, games_by_role: dict[str, int],
+                 path: str | None = None) -> DataFrame:
     """Per player, role and game: trailing statistics over the last N games.
 
     Adds k (1 for the player's oldest game), n (games in the frame), avg_fpts
     (null if a score in the frame is null), max_fpts, sd_pct (sample SD / mean,
     null for a zero mean) and next_date (date of the player's next game).
+
+    The window runs per block of N consecutive games of a player-role, not
+    per player: each row also goes to the following block (as the games
+    before it) and a block's first row to the block before (as its next
+    game). A window partition holds at most 2N + 1 rows however many games
+    one name has, and the frame sums in the same order as a per-player window.
+    ``path`` is where the numbering is staged (by default a fresh folder
+    under the checkpoint root).
     """
+    spark = history.sparkSession
+    rows = history.where(F.col("role").isin(*games_by_role))
+    numbered = number_games(rows, path or scratch_path(spark, "form"))
     parts = []
     for role, n_games in games_by_role.items():
-        order = Window.partitionBy("player", "role").orderBy("game_date", "game_id", "fpts")
+        block = F.floor((F.col("k") - 1) / n_games)
+        opens_block = (F.col("k") - 1) % n_games == 0
+        targets = F.when(opens_block, F.array(block, block + 1, block - 1)).otherwise(
+            F.array(block, block + 1))
+        spread = numbered.where(F.col("role") == role).select(
+            *history.columns, "k", block.alias("_own"), F.explode(targets).alias("_block"))
+        order = Window.partitionBy("player", "role", "_block").orderBy("k")
         frame = order.rowsBetween(-(n_games - 1), Window.currentRow)
         complete = F.count("fpts").over(frame) == F.count(F.lit(1)).over(frame)
         avg = F.when(complete, F.avg("fpts").over(frame))
-        rows = history.where(F.col("role") == role).select(
-            "*",
-            F.row_number().over(order).alias("k"),
+        parts.append(spread.select(
+            *history.columns, "k", "_own", "_block",
             F.count(F.lit(1)).over(frame).alias("n"),
             avg.alias("avg_fpts"),
             F.max("fpts").over(frame).alias("max_fpts"),
             F.try_divide(F.stddev_samp("fpts").over(frame), avg).alias("sd_pct"),
-            F.lead("game_date").over(order).alias("next_date"))
-        parts.append(rows)
+            F.lead("game_date").over(order).alias("next_date"),
+        ).where(F.col("_own") == F.col("_block")).drop("_own", "_block"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

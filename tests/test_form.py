@@ -92,3 +92,71 @@ def test_result_does_not_depend_on_partitioning(spark):
         return sorted(fm.recent_form(fm.as_of_slates(rolling, slates), "skater", 20).collect())
 
     assert run(history) == run(history.repartition(5).orderBy(F.rand(3)))
+
+
+def _window_reference(history, games_by_role):
+    """The trailing statistics as plain per-player windows (one task per player)."""
+    from pyspark.sql import Window
+    parts = []
+    for role, n_games in games_by_role.items():
+        order = Window.partitionBy("player", "role").orderBy("game_date", "game_id", "fpts")
+        frame = order.rowsBetween(-(n_games - 1), Window.currentRow)
+        complete = F.count("fpts").over(frame) == F.count(F.lit(1)).over(frame)
+        avg = F.when(complete, F.avg("fpts").over(frame))
+        parts.append(history.where(F.col("role") == role).select(
+            "player", "role", "game_id", "game_date", "fpts",
+            F.row_number().over(order).alias("k"),
+            F.count(F.lit(1)).over(frame).alias("n"), avg.alias("avg_fpts"),
+            F.max("fpts").over(frame).alias("max_fpts"),
+            F.try_divide(F.stddev_samp("fpts").over(frame), avg).alias("sd_pct"),
+            F.lead("game_date").over(order).alias("next_date")))
+    return parts[0].unionByName(parts[1])
+
+
+def test_block_frames_equal_plain_windows_with_a_hot_player(spark, tmp_dir):
+    rnd = random.Random(11)
+    rows = []
+    # One made-up name carries most rows, as a data error could make it.
+    for g in range(900):
+        day = DAY0 + dt.timedelta(days=g // 3)
+        score = None if g % 97 == 5 else float(rnd.randint(-4, 40)) / 2
+        rows.append(("Hot Name", "skater", g, day, score))
+    for p in range(8):
+        for g in range(rnd.randint(0, 45)):
+            day = DAY0 + dt.timedelta(days=rnd.randint(0, 200))
+            role = "goalie" if p % 3 == 0 else "skater"
+            rows.append((f"P{p}", role, 5000 + rnd.randint(0, 60), day,
+                         float(rnd.choice([0, 0, 3, 7, 12]))))
+    rows += [rows[-1], rows[-1]]
+    rows.append(("Short", "goalie", 1, DAY0, 4.0))
+    history = spark.createDataFrame(rows, "player string, role string, game_id long, "
+                                    "game_date date, fpts double").repartition(5)
+    sizes = {"skater": 20, "goalie": 15}
+    # Keep every range partition, so the hot name really spans several of them.
+    conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "false")
+    try:
+        got = fm.rolling_form(history, sizes, f"{tmp_dir}/numbered")
+        spans = spark.read.parquet(f"{tmp_dir}/numbered").where(F.col("player") == "Hot Name")
+        assert spans.select("_part").distinct().count() > 1
+    finally:
+        spark.conf.set(conf, before)
+    assert sorted(got.columns) == sorted(_window_reference(history, sizes).columns)
+
+    def key(r):
+        return (r.player, r.role, r.k)
+
+    def same(a, b):
+        return a is None and b is None or (a is not None and b is not None
+                                           and abs(a - b) < 1e-9 * max(1.0, abs(b)))
+
+    want = {key(r): r for r in _window_reference(history, sizes).collect()}
+    have = {key(r): r for r in got.collect()}
+    assert set(have) == set(want)
+    for k, w in want.items():
+        h = have[k]
+        assert (h.game_id, h.game_date, h.n, h.next_date) == (w.game_id, w.game_date, w.n,
+                                                               w.next_date), k
+        assert same(h.fpts, w.fpts) and same(h.avg_fpts, w.avg_fpts), k
+        assert same(h.max_fpts, w.max_fpts) and same(h.sd_pct, w.sd_pct), k
