@@ -148,11 +148,21 @@ def recent_form(as_of: DataFrame, role: str, n_games: int) -> DataFrame:
                     F.col("game_date").alias("last_game")))
 
 
-def game_recency(rolling: DataFrame, as_of: DataFrame) -> DataFrame:
-    """Every earlier game of each slate and player-role, numbered newest first (gm = 1)."""
+def game_recency(rolling: DataFrame, as_of: DataFrame, block: int = 64) -> DataFrame:
+    """Every earlier game of each slate and player-role, numbered newest first (gm = 1).
+
+    Games are joined in blocks of ``block`` consecutive games: each slate and
+    player asks for the blocks up to its newest game, so a join key holds at
+    most ``block`` games however many one name has, and the work follows the
+    output.
+    """
     latest = as_of.select("slate_id", "player", "role", F.col("k").alias("k_latest"))
-    games = rolling.select("player", "role", "k", "game_id", "game_date", "fpts")
-    return (latest.join(games, ["player", "role"], "inner")
+    last_block = F.floor((F.col("k_latest") - 1) / block)
+    wanted = latest.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_block))
+                           .alias("_block"))
+    games = rolling.select("player", "role", "k", "game_id", "game_date", "fpts",
+                           F.floor((F.col("k") - 1) / block).alias("_block"))
+    return (wanted.join(games, ["player", "role", "_block"], "inner")
             .where(F.col("k") <= F.col("k_latest"))
             .select("slate_id", "player", "role", "game_id", "game_date", "fpts",
                     (F.col("k_latest") - F.col("k") + 1).cast("int").alias("gm")))

@@ -67,8 +67,12 @@ def test_as_of_plan_equals_brute_force(spark):
     slate_rows = [(i, DAY0 + dt.timedelta(days=rnd.randint(0, 400))) for i in range(25)]
     slates = spark.createDataFrame(slate_rows, "slate_id long, slate_date date")
     rolling = fm.rolling_form(history, {"skater": 5})
-    got = fm.game_recency(rolling, fm.as_of_slates(rolling, slates, bin_days=3))
-    got = sorted((r.slate_id, r.player, r.game_id, r.gm) for r in got.collect())
+    as_of = fm.as_of_slates(rolling, slates, bin_days=3)
+    got = sorted((r.slate_id, r.player, r.game_id, r.gm)
+                 for r in fm.game_recency(rolling, as_of).collect())
+    small_blocks = sorted((r.slate_id, r.player, r.game_id, r.gm)
+                          for r in fm.game_recency(rolling, as_of, block=3).collect())
+    assert small_blocks == got
     expected = []
     for sid, sdate in slate_rows:
         for p in {r[0] for r in rows}:
