@@ -8,15 +8,17 @@ at most the cap. Players without UTIL may be added on top when they help.
 A 0/1 knapsack dynamic program over states (UTIL count, C, W and D counts
 capped at their minimums, salary in units of the salaries' greatest common
 divisor) answers every cap - every goalie facing the same opponent - from one
-table. Ties: highest objective, then lowest salary, then a fixed rule that
-walks players by ascending id and keeps each one when an equally good lineup
-with it exists under the choices made so far - deterministic for a given set
-of candidates, whatever their input order. Objectives are summed as integers
-(in 1/400 when that is exact, else in millionths), so equal totals compare equal.
+table. Ties: highest objective, then lowest salary, then the smallest
+ascending list of ids - the walk back visits players by ascending id, keeps
+each one when an equally good lineup with it exists under the choices made so
+far, and carries every table state that such lineups may pass through.
+Objectives are summed as integers (in 1/400 when that is exact, else in
+millionths), so equal totals compare equal.
 
 Memory: the table itself is two layers; the walk back needs one byte per state
-and candidate (whether taking the candidate explains the state, and which
-predecessor a capped C/W/D count came from). When those bytes exceed
+and candidate (whether taking, and whether skipping, the candidate attains the
+state's best, and which predecessors of a capped C/W/D count attain it). When
+those bytes exceed
 ``max_decision_bytes`` the candidates are cut into chunks: the forward pass
 keeps only the table at each chunk start, and the walk back recomputes one
 chunk's bytes at a time for all caps together. Any candidate count is solved
@@ -30,25 +32,30 @@ from math import gcd
 
 import numpy as np
 
+# Decision bits of one state and candidate: taking it attains the state's
+# best; skipping it does; and per capped count (C, W, D), the predecessor one
+# below the cap attains it, or the predecessor at the cap does.
 TAKEN = 1
-# Bit per capped count (C, W, D): set when the predecessor had one less at the cap.
-LOWER_BITS = (2, 4, 8)
+SKIPPED = 2
+LOWER_BITS = (4, 8, 16)
+UPPER_BITS = (32, 64, 128)
 
 
 def prune_dominated(salary, value, flags, util, ids, keep: int, block: int = 2048):
     """Indices of the players that some optimal lineup may need.
 
     A UTIL player is dominated by another UTIL player whose flags include its
-    flags, who costs no more and scores no less (ties ordered by a fixed key).
-    With ``keep`` or more dominators, some dominator is always free to replace
-    it without loss, so it is never needed. Players without UTIL are kept.
+    flags, who costs no more and scores no less (equal salary and score: the
+    smaller id dominates). With ``keep`` or more dominators, some dominator is
+    always free to replace it without loss - and, on a tie, the swap makes the
+    id list smaller - so it is never needed. Players without UTIL are kept.
     Dominators are counted ``block`` players at a time, so memory stays
     bounded by ``block`` x candidates.
     """
     n = len(salary)
     if n <= keep:
         return np.arange(n)
-    order = np.lexsort((ids, -flags.sum(axis=1), -value, salary))
+    order = np.lexsort((ids, -value, salary))
     rank = np.empty(n, dtype=np.int64)
     rank[order] = np.arange(n)
     counts = np.zeros(n, dtype=np.int64)
@@ -118,8 +125,9 @@ class _Table:
                 continue
             below, at_cap = taken[_at(5, axis, cap_at - 1)], taken[_at(5, axis, cap_at)]
             if code is not None:
-                code[_at(5, axis, cap_at)] |= ((below >= at_cap).astype(np.uint8)
-                                               * np.uint8(LOWER_BITS[axis - 1]))
+                mark = code[_at(5, axis, cap_at)]
+                mark |= (below >= at_cap).astype(np.uint8) * np.uint8(LOWER_BITS[axis - 1])
+                mark |= (at_cap >= below).astype(np.uint8) * np.uint8(UPPER_BITS[axis - 1])
             np.maximum(below, at_cap, out=at_cap)
             if cap_at > 1:
                 taken[_at(5, axis, slice(1, cap_at))] = taken[_at(5, axis, slice(0, cap_at - 1))]
@@ -128,6 +136,7 @@ class _Table:
         np.maximum(dp, taken, out=out)
         if code is not None:
             code |= (taken >= dp).view(np.uint8)
+            code |= (dp >= taken).view(np.uint8) * np.uint8(SKIPPED)
 
 
 def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w=3,
@@ -199,7 +208,7 @@ def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w
         if best <= valid:
             continue
         s = int(np.nonzero(reach == best)[0][0])
-        walks[gi] = [(skaters, min_c, min_w, min_d, s), [], int(best), s]
+        walks[gi] = [{(skaters, min_c, min_w, min_d, s)}, [], int(best), s]
 
     for j in range(len(starts) - 1, -1, -1):
         if not walks:
@@ -210,10 +219,11 @@ def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w
         for k in range(hi - 1, lo - 1, -1):
             code = codes[k - lo]
             for walk in walks.values():
-                state = walk[0]
-                if not code[state] & TAKEN:
+                takers = [st for st in walk[0] if code[st] & TAKEN]
+                if not takers:
                     continue
-                walk[0] = _predecessor(code, state, k, util, flags, units, mins)
+                walk[0] = {p for st in takers
+                           for p in _predecessors(code, st, k, util, flags, units, mins)}
                 walk[1].append(int(ids[k]))
 
     for gi, (_, chosen, best, s) in walks.items():
@@ -221,18 +231,23 @@ def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w
     return result
 
 
-def _predecessor(code, state, item, util, flags, units, mins):
-    """The state before ``item`` was taken into ``state``, read from its decision bytes."""
-    cnt, *counts, s = state
-    prev = list(counts)
+def _predecessors(code, state, item, util, flags, units, mins):
+    """Every state before ``item`` from which taking it attains ``state``'s best."""
+    cnt, s = state[0], state[4]
+    found = [list(state[1:4])]
     for axis in range(3):
         if not flags[item, axis] or mins[axis] == 0:
             continue
-        x = counts[axis]
-        if x < mins[axis]:
-            prev[axis] = x - 1
-            continue
-        where = [cnt, *prev, s]
-        if code[tuple(where)] & LOWER_BITS[axis]:
-            prev[axis] = x - 1
-    return (cnt - int(util[item]), *prev, s - int(units[item]))
+        nxt = []
+        for counts in found:
+            x = counts[axis]
+            if x < mins[axis]:
+                options = (x - 1,) if x > 0 else ()
+            else:
+                where = code[(cnt, *counts, s)]
+                options = tuple(o for o, bit in ((x - 1, LOWER_BITS[axis]), (x, UPPER_BITS[axis]))
+                                if where & bit)
+            for o in options:
+                nxt.append(counts[:axis] + [o] + counts[axis + 1:])
+        found = nxt
+    return [(cnt - int(util[item]), *counts, s - int(units[item])) for counts in found]

@@ -112,6 +112,39 @@ def test_zero_minimum_drops_that_position_rule():
     best = max(sum(objective[i] for i in k) for k in combos)
     assert got[1] == best and len(got[0]) == 8
 
+
+tied_player = st.fixed_dictionaries({
+    "objective": st.sampled_from([2.0, 4.0, 6.0]),
+    "salary": st.sampled_from([3000, 4000, 5000]),
+    "kind": st.sampled_from(["C", "W", "D", "CW", "WD"]),
+})
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(tied_player, min_size=8, max_size=13), st.sampled_from([30000, 34000, 40000]),
+       st.randoms(use_true_random=False))
+def test_ties_pick_the_smallest_id_list(players, cap, rnd):
+    ids = rnd.sample(range(1, 100), len(players))
+    for p, pid in zip(players, ids):
+        p.update(id=pid, c="C" in p["kind"], w="W" in p["kind"], d="D" in p["kind"])
+    best = None
+    for combo in itertools.combinations(players, 8):
+        if sum(p["salary"] for p in combo) > cap:
+            continue
+        if (sum(p["c"] for p in combo) < 2 or sum(p["w"] for p in combo) < 3
+                or sum(p["d"] for p in combo) < 2):
+            continue
+        key = (-sum(p["objective"] for p in combo), sum(p["salary"] for p in combo),
+               sorted(p["id"] for p in combo))
+        if best is None or key < best:
+            best = key
+    got = solve(*_columns(players), [cap])[0]
+    if best is None:
+        assert got is None
+    else:
+        assert (got[1], got[2], got[0]) == (-best[0], best[1], best[2])
+        assert solve(*_columns(players), [cap], max_decision_bytes=1)[0] == got
+
 # One made-up slate: AAA plays BBB and CCC plays DDD; every skater is UTIL.
 SKATERS = [
     (1, "AAA", "C", 1, 8500, 18, 17, 40, 0.5), (2, "AAA", "W", 1, 7500, 15, 16, 35, 0.6),
