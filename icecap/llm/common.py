@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,3 +95,16 @@ def connected_groups(links: DataFrame) -> DataFrame:
         if tuple(state) == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         before = tuple(state)
+
+
+def run_of(first: np.ndarray, second: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Index of the last pair (first, second) at or before each pair (a, b); -1 before all.
+
+    The pairs must be sorted by ``first``, then ``second``.
+    """
+    low, high = np.searchsorted(first, a, "left"), np.searchsorted(first, a, "right")
+    while (open_ := low < high).any():
+        middle = (low + high) // 2
+        at_or_before = open_ & (second[np.minimum(middle, len(second) - 1)] <= b)
+        low, high = np.where(at_or_before, middle + 1, low), np.where(open_ & ~at_or_before, middle, high)
+    return low - 1

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icecap.llm import byte_bpe, packing
+from icecap.llm import byte_bpe, language_id, language_model, packing, secret_scan, sharding
 from icecap.llm.common import read_table
 
 
@@ -27,3 +27,33 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return byte_bpe.round_trip(read_table(spark, data_dir, "documents"),
                                tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document; the 40 shards hold nearly equal bytes."""
+    placed = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page from its text, markup and host; trained on labelled documents."""
+    model = language_id.train_text_model(read_table(spark, data_dir, "documents"))
+    pages = read_table(spark, data_dir, "pages")
+    return language_id.identify(pages, model, "page_id", language_id.page_text(pages["html"]),
+                                declared=language_id.declared_language(pages["html"]),
+                                host=language_id.host_of(pages["url"]))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every credential-like string of every document with the forest's verdict."""
+    return secret_scan.scan(read_table(spark, data_dir, "documents"), path_column="source")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the ids is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(docs["doc_id"].cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    scores = language_model.score_documents(docs, ~held_out)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

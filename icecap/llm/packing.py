@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from icecap.llm.byte_bpe import SPLIT_PATTERN, text_slices
-from icecap.llm.common import staged
+from icecap.llm.common import run_of, staged
 
 
 def read_tokenizer(path: str) -> dict[bytes, int]:
@@ -234,13 +234,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(of: pd.Series, number: pd.Series) -> pd.DataFrame:
-        wanted, n = of.to_numpy(np.int64), number.to_numpy(np.int64)
-        low, high = np.searchsorted(length, wanted, "left"), np.searchsorted(length, wanted, "right")
-        while (open_ := high - low > 1).any():
-            middle = (low + high) // 2
-            after = open_ & (first[np.minimum(middle, len(first) - 1)] <= n)
-            low, high = np.where(after, middle, low), np.where(open_ & ~after, middle, high)
-        return pd.DataFrame({"sequence_id": sequence[low] + n - first[low], "offset": offset[low]})
+        n = number.to_numpy(np.int64)
+        run = run_of(length, first, of.to_numpy(np.int64), n)
+        return pd.DataFrame({"sequence_id": sequence[run] + n - first[run], "offset": offset[run]})
 
     return (numbered.select(*keep, place("length", "number").alias("at"))
             .select(F.col("key").alias(id_column), *keep[1:], "at.sequence_id", "at.offset"))
