@@ -33,7 +33,7 @@ BUCKETS = 1 << 14
 #: Pseudo-rows by which a host (or domain, or suffix) is drawn towards the level above.
 SMOOTHING = 20.0
 #: Bytes of text worked on at once.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 
 def trigram_buckets(data: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def trigram_buckets(data: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Rows, their joined UTF-8 bytes and the offsets of their texts, some megabytes at a time."""
+    """Rows, their joined UTF-8 bytes and the offsets of their texts, about a megabyte at a time."""
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)

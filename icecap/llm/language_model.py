@@ -203,22 +203,16 @@ class LogBilinear:
                 s += d * d
                 p += RATE * d / np.sqrt(s + 1e-8)
 
-    def log10_probabilities(self, before: np.ndarray, second: np.ndarray, unit: np.ndarray) -> np.ndarray:
-        """Normalised log10 P(unit | context); each different context is worked out once."""
-        pairs, own = np.unique(before * UNITS + second, return_inverse=True)
-        out = np.empty(len(unit))
-        order = np.argsort(own, kind="stable")
-        cuts = np.searchsorted(own[order], np.arange(0, len(pairs) + 4096, 4096))
-        first, next_ = self.context @ self.turn[0], self.context @ self.turn[1]
-        for block, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            part = pairs[block * 4096:(block + 1) * 4096]
-            scores = (first[part // UNITS] + next_[part % UNITS]) @ self.target.T + self.bias
-            scores -= scores.max(axis=1, keepdims=True)
-            norm = np.log(np.exp(scores).sum(axis=1))
-            rows = order[a:b]
-            at = own[rows] - block * 4096
-            out[rows] = scores[at, unit[rows]] - norm[at]
-        return out / np.log(10)
+    def log10_probabilities(self) -> np.ndarray:
+        """Normalised log10 P(unit | context) for every pair of context units, as [before, second, unit]."""
+        first, second = self.context @ self.turn[0], self.context @ self.turn[1]
+        table = np.empty((UNITS, UNITS, UNITS), np.float32)
+        for before in range(UNITS):
+            scores = (first[before] + second) @ self.target.T + self.bias
+            top = scores.max(axis=1, keepdims=True)
+            norm = top + np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
+            table[before] = (scores - norm) / np.float32(np.log(10))
+        return table
 
 
 def contexts(units: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -278,13 +272,14 @@ def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
+        probabilities = model.log10_probabilities()
         for batch in batches:
             for rows, data, offsets in text_chunks(batch.column(1).fill_null("")):
                 hashes, endings, first = tokens(data, offsets)
                 units, at = vocabulary.look_up(hashes, endings)
                 counted = np.where(at >= 0, common[at] if len(common) else 0.0, 0.0)
                 shared = units >= OWN_UNITS
-                by_unit = model.log10_probabilities(*contexts(units, first), units)
+                by_unit = probabilities[*contexts(units, first), units].astype(np.float64)
                 by_unit[shared] += counted[shared] - within[units[shared]]
                 rare = at < 0
                 rare_before = np.concatenate([[0], np.cumsum(rare)])[first]
