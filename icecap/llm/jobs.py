@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icecap.llm import byte_bpe, language_id, language_model, packing, secret_scan, sharding
+from icecap.llm import byte_bpe, chat_tree, language_id, language_model, packing, secret_scan, sharding
 from icecap.llm.common import read_table
 
 
@@ -57,3 +57,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = language_model.score_documents(docs, ~held_out)
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def chats_read_back(turns: DataFrame) -> DataFrame:
+    """Write conversations as packed prefix trees and report what the packs say of each."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return chat_tree.read_back(*chat_tree.build_packs(turns, ranks), ranks)
