@@ -93,7 +93,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
                                F.col("m").alias("v")).distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if tuple(state) == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+            roots = edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(roots)
         before = tuple(state)
 
 

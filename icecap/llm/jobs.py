@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icecap.llm import byte_bpe, chat_tree, language_id, language_model, packing, secret_scan, sharding
+from icecap.llm import (
+    byte_bpe,
+    chat_tree,
+    language_id,
+    language_model,
+    near_copies,
+    packing,
+    secret_scan,
+    sharding,
+)
 from icecap.llm.common import read_table
 
 
@@ -63,3 +72,8 @@ def chats_read_back(turns: DataFrame) -> DataFrame:
     """Write conversations as packed prefix trees and report what the packs say of each."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     return chat_tree.read_back(*chat_tree.build_packs(turns, ranks), ranks)
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of near copies of every document; the document with the smallest id is kept."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"))
