@@ -98,6 +98,17 @@ def connected_groups(links: DataFrame) -> DataFrame:
         before = tuple(state)
 
 
+def joined_up(linked: np.ndarray) -> np.ndarray:
+    """Smallest index that each row of a symmetric link matrix can reach."""
+    label = np.arange(len(linked))
+    while True:
+        reached = np.minimum(np.where(linked, label, len(linked)).min(axis=1), label)
+        reached = np.minimum(reached, reached[reached])
+        if (reached == label).all():
+            return label
+        label = reached
+
+
 def run_of(first: np.ndarray, second: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Index of the last pair (first, second) at or before each pair (a, b); -1 before all.
 

@@ -13,6 +13,7 @@ from icecap.llm import (
     language_id,
     language_model,
     near_copies,
+    near_vectors,
     packing,
     secret_scan,
     sharding,
@@ -77,3 +78,8 @@ def chats_read_back(turns: DataFrame) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near copies of every document; the document with the smallest id is kept."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings with cosine 0.9 or more, and the components they form."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))

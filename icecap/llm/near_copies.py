@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from icecap.llm.common import connected_groups, over_groups, staged
+from icecap.llm.common import connected_groups, joined_up, over_groups, staged
 from icecap.llm.language_id import text_chunks
 from icecap.llm.word_hashes import mixed, words
 
@@ -103,17 +103,6 @@ def prefix_postings(classes: DataFrame) -> DataFrame:
         .select(F.col("s.token").alias("token"), "node")
 
 
-def joined_up(linked: np.ndarray) -> np.ndarray:
-    """Smallest index that each row of a symmetric link matrix can reach."""
-    label = np.arange(len(linked))
-    while True:
-        reached = np.minimum(np.where(linked, label, len(linked)).min(axis=1), label)
-        reached = np.minimum(reached, reached[reached])
-        if (reached == label).all():
-            return label
-        label = reached
-
-
 def clusters(postings: DataFrame, classes: DataFrame) -> DataFrame:
     """node, root: classes joined up by enough matching coordinates, directly or through others."""
     tokens = postings.groupBy("token").agg(
