@@ -10,6 +10,9 @@ Four kinds of evidence are combined as log probabilities:
 * the host's own mix of languages, smoothed towards its domain's, that towards its
   address suffix's, and that towards the mix of all rows.
 
+A text is in none of the languages when even the best one explains the trigrams of its
+words worse than chance would, each bucket being as likely as any other.
+
 The last two are learned from all rows by grouped aggregation on the texts' own
 verdicts, so a declaration that is always "en" carries no weight, and a host with few
 pages says little. Trigrams are hashed into a fixed number of buckets: the model's size
@@ -34,13 +37,24 @@ BUCKETS = 1 << 14
 SMOOTHING = 20.0
 #: Bytes of text worked on at once.
 CHUNK_BYTES = 1_000_000
+#: Bytes of words: letters, spaces and all of other scripts.
+PLAIN = np.array([b >= 128 or chr(b).isalpha() or chr(b).isspace() for b in range(256)])
+
 
+def next_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte after each byte, and the one after that; zero beyond the end of each text."""
+    second, third = np.append(data[1:], 0)[:len(data)], np.append(data[2:], [0, 0])[:len(data)]
+    ends, lengths = offsets[1:], np.diff(offsets)
+    second[ends[lengths > 0] - 1] = third[ends[lengths > 0] - 1] = third[ends[lengths > 1] - 2] = 0
+    return second, third
 
-def trigram_buckets(data: np.ndarray) -> np.ndarray:
-    """Bucket of the trigram that starts at each byte (the last two wrap to zeros); A-Z in lower case."""
-    low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint32)
-    low = np.append(low, np.zeros(2, np.uint32))
-    mixed = (low[:-2] * np.uint32(65_599 * 65_599 & 0xFFFFFFFF) + low[1:-1] * np.uint32(65_599) + low[2:])
+
+def trigram_buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bucket of the trigram that starts at each byte of each text; A-Z in lower case."""
+    mixed = np.zeros(len(data), np.uint32)
+    for part in (data, *next_bytes(data, offsets)):
+        low = np.where((part >= 65) & (part <= 90), part + 32, part)
+        mixed = mixed * np.uint32(65_599) + low.astype(np.uint32)
     return (mixed * np.uint32(2_654_435_761)) >> np.uint32(32 - 14)
 
 
@@ -72,10 +86,18 @@ class TextModel:
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Tempered log likelihood of each text (rows) in each language (columns)."""
-        buckets = trigram_buckets(data)
+        buckets = trigram_buckets(data, offsets)
         sums = np.stack([sums_by_text(own[buckets], offsets) for own in self.table], axis=1)
         return sums / np.sqrt(np.maximum(np.diff(offsets), 1))[:, None]
 
+    def fit(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Mean log likelihood of each text's trigrams without digits and signs, in its best language."""
+        second, third = next_bytes(data, offsets)
+        plain = PLAIN[data] & PLAIN[second] & PLAIN[third]
+        buckets = trigram_buckets(data, offsets)
+        sums = np.stack([sums_by_text(np.where(plain, own[buckets], 0), offsets) for own in self.table], axis=1)
+        return sums.max(axis=1) / np.maximum(sums_by_text(plain, offsets), 1)
+
 
 def train_text_model(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> TextModel:
     """Count trigrams of all labelled texts by language; rows without text or label are left out."""
@@ -87,7 +109,7 @@ def train_text_model(labelled: DataFrame, text_column: str = "text", language_co
         for batch in batches:
             langs, codes = np.unique(np.array(batch.column(0).to_pylist()), return_inverse=True)
             for rows_, data, offsets in text_chunks(batch.column(1)):
-                own = np.repeat(codes[rows_], np.diff(offsets)) * BUCKETS + trigram_buckets(data)
+                own = np.repeat(codes[rows_], np.diff(offsets)) * BUCKETS + trigram_buckets(data, offsets)
                 counts = np.bincount(own, minlength=len(langs) * BUCKETS).reshape(len(langs), BUCKETS)
                 for lang, n in zip(langs, counts):
                     totals[lang] = totals.get(lang, 0) + n
@@ -115,7 +137,7 @@ def identify(rows: DataFrame, model: TextModel, key: str, text: Column, declared
     """Language of every row.
 
     Returns ``key``, ``language`` (null where no language reaches probability ``least`` or
-    the text has no letter), ``confidence``, ``text_language`` (wording alone), ``declared``
+    the text has no words in any of them), ``confidence``, ``text_language`` (wording alone), ``declared``
     and ``host``. Missing declarations and hosts count as values of their own. Repeated rows
     stay repeated; an empty table gives no rows.
     """
@@ -125,11 +147,11 @@ def identify(rows: DataFrame, model: TextModel, key: str, text: Column, declared
                        F.coalesce(none if host is None else host, none).alias("host"))
     languages = model.languages
 
-    @F.pandas_udf("array<double>")
-    def text_scores(texts: pd.Series) -> pd.Series:
-        own = pa.array(texts.fillna(""), pa.large_string())
-        parts = [model.scores(data, offsets) for _, data, offsets in text_chunks(own)]
-        return pd.Series(list(np.concatenate(parts)) if parts else [], dtype=object)
+    @F.pandas_udf("scores array<double>, fit double")
+    def judged(texts: pd.Series) -> pd.DataFrame:
+        parts = list(text_chunks(pa.array(texts.fillna(""), pa.large_string())))
+        return pd.DataFrame({"scores": [x for _, data, offsets in parts for x in model.scores(data, offsets)],
+                             "fit": [x for _, data, offsets in parts for x in model.fit(data, offsets)]})
 
     def best(scores: Column) -> Column:
         return F.element_at(F.array(*map(F.lit, languages)),
@@ -139,10 +161,12 @@ def identify(rows: DataFrame, model: TextModel, key: str, text: Column, declared
         return rows.select(F.col("key").alias(key), F.lit(None).cast("string").alias("language"),
                            F.lit(0.0).alias("confidence"), F.lit(None).cast("string").alias("text_language"),
                            "declared", "host")
-    scored = staged(rows.select("key", "declared", "host", F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False)).alias("letters"),
-                                text_scores("text").alias("scores"))
-                    .withColumn("text_language", F.when(F.col("letters"), best(F.col("scores")))), "language-scores")
-    learnt = scored.where("letters")
+    letters = F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False))
+    scored = rows.select("key", "declared", "host", letters.alias("letters"), judged("text").alias("text"))
+    scored = staged(scored.select(
+        "key", "declared", "host", (F.col("letters") & (F.col("text.fit") >= -float(np.log(BUCKETS)))).alias("known"),
+        "text.scores").withColumn("text_language", F.when(F.col("known"), best(F.col("scores")))), "language-scores")
+    learnt = scored.where("known")
 
     # Counts of languages per host lead up to those per domain, suffix and in all.
     per_host = staged(learnt.groupBy("host").agg(*[
@@ -177,7 +201,7 @@ def identify(rows: DataFrame, model: TextModel, key: str, text: Column, declared
              + F.coalesce(F.col("said")[i], F.lit(0.0)) for i in range(len(languages))]
     fused = fused.withColumn("fused", F.array(*level))
     odds = F.aggregate("fused", F.lit(0.0), lambda s, x: s + F.exp(x - F.array_max("fused")))
-    sure = F.when(F.col("letters"), 1 / odds).otherwise(0.0)
+    sure = F.when(F.col("known"), 1 / odds).otherwise(0.0)
     return fused.select(
         F.col("key").alias(key), F.when(sure >= least, best(F.col("fused"))).alias("language"),
         sure.alias("confidence"), "text_language", F.nullif("declared", F.lit("")).alias("declared"),
