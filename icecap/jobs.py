@@ -164,7 +164,7 @@ def score_goalie_games(spark: SparkSession, data_dir: str) -> DataFrame:
                                    DEFAULT_RULES.goalie)
     store = HistoryStore(spark, scratch_path(spark, "goalies"))
     store.append("goalie_dfs", scores)
-    return store.goalies().drop("season")
+    return store.goalies().drop("season", "fetched_at")
 
 
 # --- storage and ingest ---------------------------------------------------------
@@ -174,8 +174,8 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     store = HistoryStore(spark, scratch_path(spark, "history"))
     load = ingest.score_and_stage(t, scratch_path(spark, "stage"))
-    ingest.append_history(store, load)
-    ingest.append_history(store, load)
+    ingest.append_history(store, load, t.game_info())
+    ingest.append_history(store, load, t.game_info())
     return store.games().select("game_id", "season", "game_date")
 
 
@@ -446,6 +446,6 @@ def stream_game_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     from icecap.streaming.game_stream import run_game_stream
     root = scratch_path(spark, "stream")
     store = HistoryStore(spark, f"{root}/store")
-    run_game_stream(_tables(spark, data_dir), data_dir, store, f"{root}/checkpoint", as_of,
-                    file_glob="game_info.parquet")
+    run_game_stream(_tables(spark, data_dir), f"{data_dir.rstrip('/')}/game_info.parquet", store,
+                    f"{root}/checkpoint", as_of)
     return store.games().select(*gm.GAME_COLUMNS)

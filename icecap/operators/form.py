@@ -121,10 +121,13 @@ def rolling_form(history: DataFrame, games_by_role: dict[str, int],
     return out
 
 
-def as_of_slates(rolling: DataFrame, slates: DataFrame, bin_days: int = 7) -> DataFrame:
+def as_of_slates(rolling: DataFrame, slates: DataFrame, bin_days: int = 7,
+                 players: DataFrame | None = None) -> DataFrame:
     """For each slate and player-role: the newest game strictly before the slate date.
 
     Returns the rolling row of that game with slate_id and slate_date added.
+    ``players`` (slate_id, player) restricts each slate to its own players; the
+    join then runs on player and week, and the output is no larger than they are.
     """
     last_slate = slates.select(F.max("slate_date")).scalar()
     lo = F.date_add("game_date", 1)
@@ -135,7 +138,11 @@ def as_of_slates(rolling: DataFrame, slates: DataFrame, bin_days: int = 7) -> Da
     spans = rolling.select("*", F.explode(bins).alias("bin"))
     slate_bins = slates.select("slate_id", "slate_date",
                                F.floor(F.unix_date("slate_date") / bin_days).alias("bin"))
-    joined = spans.join(slate_bins, "bin", "inner").where(
+    keys = ["bin"]
+    if players is not None:
+        keys.append("player")
+        slate_bins = slate_bins.join(players.select("slate_id", "player").distinct(), "slate_id")
+    joined = spans.join(slate_bins, keys, "inner").where(
         (F.col("slate_date") > F.col("game_date"))
         & (F.col("next_date").isNull() | (F.col("slate_date") <= F.col("next_date"))))
     return joined.drop("bin")
@@ -179,12 +186,13 @@ class FormTables:
     """Form tables of one set of scores, slates and aliases, sharing one plan."""
 
     def __init__(self, skaters: DataFrame, goalies: DataFrame, games: DataFrame,
-                 slates: DataFrame, aliases: DataFrame, rules: FormRules = FormRules()):
+                 slates: DataFrame, aliases: DataFrame, rules: FormRules = FormRules(),
+                 players: DataFrame | None = None):
         self.rules = rules
         history = resolve_history(score_history(skaters, goalies, games, rules), aliases)
         self.rolling = rolling_form(history, {"skater": rules.skater_games,
                                               "goalie": rules.goalie_games})
-        self.as_of = as_of_slates(self.rolling, slates)
+        self.as_of = as_of_slates(self.rolling, slates, players=players)
 
     def skaters(self) -> DataFrame:
         return recent_form(self.as_of, "skater", self.rules.skater_games)

@@ -97,7 +97,7 @@ def score_goalie_games(plays: DataFrame, box: DataFrame, schedule: DataFrame,
         events = scoring_events(plays)
     events = events.join(counted.select("game_id"), "game_id", "left_semi")
     saves = goalie_saves(defending_goalie(events), rules)
-    box = goalie_rows(box).withColumnRenamed("player", "goalie")
+    box = goalie_rows(box.join(counted.select("game_id"), "game_id", "left_semi")).withColumnRenamed("player", "goalie")
     rows = (saves.join(counted.select("game_id", "season", "home_score", "away_score"),
                        "game_id", "inner")
             .join(box, ["game_id", "goalie"], "left")

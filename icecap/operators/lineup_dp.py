@@ -20,9 +20,10 @@ and candidate (whether taking, and whether skipping, the candidate attains the
 state's best, and which predecessors of a capped C/W/D count attain it). When
 those bytes exceed
 ``max_decision_bytes`` the candidates are cut into chunks: the forward pass
-keeps only the table at each chunk start, and the walk back recomputes one
-chunk's bytes at a time for all caps together. Any candidate count is solved
-exactly; a large one costs a second forward pass instead of memory.
+keeps the table at each chunk start and the last chunk's bytes, and the walk
+back recomputes those of the chunks before, one at a time, for all caps
+together. Any candidate count and any whole salaries are solved exactly: a
+layer has at most one state per count combination and unit of the cap.
 """
 
 from __future__ import annotations
@@ -140,13 +141,12 @@ class _Table:
 
 
 def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w=3,
-          min_d=2, max_states=4_000_000, max_decision_bytes=1 << 28):
+          min_d=2, max_decision_bytes=1 << 28):
     """Best lineup for each cap.
 
     Returns a list aligned with ``caps``: None when infeasible, else
-    (chosen ids sorted, objective total, salary total). ``max_states`` bounds
-    one layer of the table (it depends on the salary unit, not on the number
-    of candidates); ``max_decision_bytes`` only sets the chunk size.
+    (chosen ids sorted, objective total, salary total). ``max_decision_bytes``
+    only sets the chunk size.
     """
     ids = np.asarray(ids, dtype=np.int64)
     caps = [int(x) for x in caps]
@@ -175,10 +175,6 @@ def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w
     mins = (min_c, min_w, min_d)
     shape = (skaters + 1, min_c + 1, min_w + 1, min_d + 1, top + 1)
     size = int(np.prod(shape))
-    if size > max_states:
-        raise ValueError(
-            f"lineup table of {size} states exceeds max_states={max_states}; "
-            f"salary unit {unit} is too fine for a cap of {max_cap}")
     bound = int(np.abs(values).sum()) + 1
     dtype = np.int32 if bound < 2 ** 28 else np.int64
     neg = dtype(-(2 ** 30)) if dtype is np.int32 else dtype(-(2 ** 62))
@@ -188,15 +184,11 @@ def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w
     chunk = max(1, min(n, max_decision_bytes // size))
     starts = list(range(0, n, chunk))
     codes = np.empty((min(chunk, n), *shape), dtype=np.uint8)
-    dp = table.start()
-    if len(starts) == 1:
-        dp = table.run(dp, 0, n, codes)
-        snapshots = None
-    else:
-        snapshots = []
-        for lo in starts:
-            snapshots.append(dp.copy())
-            dp = table.run(dp, lo, min(lo + chunk, n))
+    dp, snapshots = table.start(), []
+    for lo in starts[:-1]:
+        snapshots.append(dp.copy())
+        dp = table.run(dp, lo, lo + chunk)
+    dp = table.run(dp, starts[-1], n, codes)
 
     final = dp[skaters, min_c, min_w, min_d]
     walks = {}
@@ -214,8 +206,8 @@ def solve(ids, objective, salary, c, w, d, util, caps, skaters=8, min_c=2, min_w
         if not walks:
             break
         lo, hi = starts[j], min(starts[j] + chunk, n)
-        if snapshots is not None:
-            table.run(snapshots[j], lo, hi, codes)
+        if j < len(snapshots):
+            table.run(snapshots.pop(), lo, hi, codes)
         for k in range(hi - 1, lo - 1, -1):
             code = codes[k - lo]
             for walk in walks.values():

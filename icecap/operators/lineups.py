@@ -76,7 +76,7 @@ def solve_lineups(skaters: DataFrame, goalies: DataFrame,
         F.lit(False).alias("w"), F.lit(False).alias("d"), F.lit(False).alias("util"))
     cap, n, mc, mw, md = (rules.salary_cap, rules.skaters, rules.min_centres,
                           rules.min_wings, rules.min_defence)
-    mx, mb = rules.max_states, rules.max_decision_bytes
+    decision_bytes = rules.max_decision_bytes
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         sk = pdf[pdf["kind"] == "s"].sort_values("id")
@@ -86,7 +86,8 @@ def solve_lineups(skaters: DataFrame, goalies: DataFrame,
             caps = [cap - int(s) for s in gl["salary"]]
             found = solve(sk["id"].to_numpy(), sk["objective"].to_numpy(),
                           sk["salary"].to_numpy(), sk["c"].to_numpy(), sk["w"].to_numpy(),
-                          sk["d"].to_numpy(), sk["util"].to_numpy(), caps, n, mc, mw, md, mx, mb)
+                          sk["d"].to_numpy(), sk["util"].to_numpy(), caps, n, mc, mw, md,
+                          decision_bytes)
             slate = int(pdf["slate_id"].iloc[0])
             for gid, res in zip(gl["id"], found):
                 if res is None:

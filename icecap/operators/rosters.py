@@ -23,12 +23,12 @@ PRIMARY_LINES = "p"
 FALLBACK_NAMES = ".pname, .name"
 ALL_SELECTORS = [PRIMARY_DATE, FALLBACK_DATE, PRIMARY_LINES, FALLBACK_NAMES]
 
-# Separators between names of one line: " -- ", "--" with optional spaces,
-# " - ", an en dash, or "- ". A hyphen inside a name does not split.
-LINE_SEPARATOR = r" -- | ?-- ?| - | ?–|- "
+# Separators between names of one line: "--" with optional spaces, " - ", or an
+# en dash. A hyphen inside a name does not split, with or without a space after it.
+LINE_SEPARATOR = r" ?-- ?| - | ?–"
 # A first token containing a digit, or starting with one of these words, is noise.
 NOISE_DIGIT = r"[0-9]"
-NOISE_START = r"^\s*(NHL|Scratched|Injured|Status [Rr]eport|Suspended|Listen|Watch|Conference---)"
+NOISE_START = r"^\s*(NHL|Scratched|Injured|Status [Rr]eport|Suspended|Listen|Watch)"
 HEADING = r"[Pp]rojected|[Ll]ineup"
 HEADING_SUFFIX = r"(?s)^(.*?) [Pp]rojected [Ll]ineup"
 LINE_SIZES = {3: "F", 2: "D", 1: "G"}

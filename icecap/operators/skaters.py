@@ -43,7 +43,7 @@ def skater_rows(box: DataFrame) -> DataFrame:
 
 def goalie_rows(box: DataFrame) -> DataFrame:
     """Replay-free goalie box rows (identity columns) with display names."""
-    return (unique_box_scores(box).where(F.col("position") == "G")
+    return (box.where(F.col("position") == "G")
             .select(normalize_name("player").alias("player"), "team", "opponent",
                     "game_id", "is_home").distinct())
 
@@ -101,7 +101,8 @@ def score_skater_games(box: DataFrame, plays: DataFrame, schedule: DataFrame,
     if events is None:
         events = scoring_events(plays)
     events = events.join(counted.select("game_id"), "game_id", "left_semi")
-    skaters = skater_rows(box).join(counted, "game_id", "inner")
+    # The load's games are picked first: repeats are removed from their rows only.
+    skaters = skater_rows(box.join(counted, "game_id", "inner"))
     rows = attach_special_points(skaters, shootout_goals(events),
                                  shorthanded_points(events, rules))
     sog, shp = F.col("sog").cast("int"), F.col("shp").cast("int")

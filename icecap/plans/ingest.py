@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from icecap.operators.events import scoring_events
-from icecap.operators.games import GAME_COLUMNS, counted_games, games_to_load
+from icecap.operators.games import GAME_COLUMNS, counted_games, games_to_load, latest_game_info
 from icecap.operators.goalies import score_goalie_games
 from icecap.operators.skaters import score_skater_games
 from icecap.rules import DEFAULT_RULES, Rules
@@ -81,11 +82,17 @@ def stage(load: ScoredLoad, path: str) -> ScoredLoad:
                         for n in ("games", "skaters", "goalies")))
 
 
-def append_history(store: HistoryStore, load: ScoredLoad) -> None:
-    """Append a staged load; scores first and games last, each anti-joined on its key."""
+def append_history(store: HistoryStore, load: ScoredLoad, game_info: DataFrame) -> None:
+    """Append a staged load; scores first and games last, each anti-joined on its key.
+
+    ``game_info`` holds the results that the load was scored with.
+    """
+    # A missing time counts as the oldest, so that keys stay comparable.
+    fetched = F.coalesce("fetched_at", F.timestamp_seconds(F.lit(0))).alias("fetched_at")
+    versions = latest_game_info(game_info).select("game_id", fetched)
     store.append("skater_dfs", load.skaters)
-    store.append("goalie_dfs", load.goalies)
-    store.append("games", load.games)
+    store.append("goalie_dfs", load.goalies.join(versions, "game_id"))
+    store.append("games", load.games.join(versions, "game_id"))
 
 
 def ingest_candidates(schedule: DataFrame, store: HistoryStore, as_of=None) -> DataFrame:
@@ -117,5 +124,5 @@ def incremental_ingest(tables: FeedTables, store: HistoryStore, as_of=None,
     failed = candidates.join(info.select("game_id"), "game_id", "left_anti")
     store.append_failures(failed)
     load = score_and_stage(tables, staging, candidates, rules, info)
-    append_history(store, load)
+    append_history(store, load, info)
     return load.games.select(*GAME_COLUMNS)

@@ -110,7 +110,10 @@ class SlateJob:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return pl.slate_roster(self.priced, self.matched, self.t.off_slate_teams())
+        """Rosters of all slates, staged: the form and the pool both start from them."""
+        path = scratch_path(self.t.spark, "roster")
+        pl.slate_roster(self.priced, self.matched, self.t.off_slate_teams()).write.parquet(path)
+        return self.t.spark.read.parquet(path)
 
     # --- form -----------------------------------------------------------------
     @cached_property
@@ -121,14 +124,18 @@ class SlateJob:
 
     @cached_property
     def form(self) -> fm.FormTables:
+        """Form of every player before every slate."""
+        return self._form()
+
+    def _form(self, players: DataFrame | None = None) -> fm.FormTables:
         h = self.history
         return fm.FormTables(h.skaters, h.goalies, h.games, self.t.slates(),
-                             self.t.name_aliases(), self.rules.form)
+                             self.t.name_aliases(), self.rules.form, players)
 
     # --- pool -----------------------------------------------------------------
     @cached_property
     def freshest(self) -> DataFrame:
-        return pl.keep_freshest_history(self.roster, self.form.combined())
+        return pl.keep_freshest_history(self.roster, self._form(self.roster).combined())
 
     @cached_property
     def pool(self) -> DataFrame:

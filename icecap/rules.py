@@ -60,9 +60,6 @@ class LineupRules:
     min_centres: int = 2
     min_wings: int = 3
     min_defence: int = 2
-    # Largest layer of the lineup table (states); it grows with the cap over
-    # the salary unit, not with the number of candidates.
-    max_states: int = 4_000_000
     # Memory for the walk back (one byte per state and candidate); larger
     # groups are solved exactly in chunks with one more forward pass.
     max_decision_bytes: int = 1 << 28

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -40,8 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir`` (or one set
-    with ``setCheckpointDir``). Only when neither is set - a local session, as
-    in tests - a private temporary folder is created and registered.
+    with ``setCheckpointDir``). When neither is set, a local session, as in
+    tests, gets a private temporary folder; on any other master this is an
+    error, since executors could not see each other's files.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -49,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="icecap-checkpoint-")
     sc.setCheckpointDir(root)
     current = sc.getCheckpointDir()

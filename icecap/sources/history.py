@@ -4,25 +4,29 @@ Three Parquet tables under one root, partitioned by season so that reads for
 recent seasons prune the rest. Appends are idempotent: each table is
 anti-joined on its own key before it is written, and games are written last,
 so a run that stops part-way is completed by the next one without duplicates.
+Games and goalie scores carry the time their result was fetched. A revised result
+is appended beside the old one, and reads show the newest of each game.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 GAMES_SCHEMA = ("game_id BIGINT, session STRING, game_time STRING, game_date DATE, "
-                "home_score INT, away_score INT, attendance INT, season INT")
+                "home_score INT, away_score INT, attendance INT, fetched_at TIMESTAMP, season INT")
 SKATERS_SCHEMA = ("player STRING, position STRING, game_id BIGINT, team STRING, "
                   "opponent STRING, is_home INT, toi_all DOUBLE, toi_pp DOUBLE, g INT, a INT, "
                   "s INT, bs INT, sog INT, shp INT, fpts DOUBLE, season INT")
 GOALIES_SCHEMA = ("game_id BIGINT, player STRING, team STRING, opponent STRING, sv INT, "
-                  "ga INT, sv_bns INT, win INT, shutout INT, otl INT, fpts DOUBLE, season INT")
+                  "ga INT, sv_bns INT, win INT, shutout INT, otl INT, fpts DOUBLE, fetched_at TIMESTAMP, "
+                  "season INT")
 FAILURES_SCHEMA = "game_id BIGINT, season INT, session STRING"
 
 TABLES = {
-    "games": (GAMES_SCHEMA, ["game_id"]),
+    "games": (GAMES_SCHEMA, ["game_id", "fetched_at"]),
     "skater_dfs": (SKATERS_SCHEMA, ["player", "team", "game_id"]),
-    "goalie_dfs": (GOALIES_SCHEMA, ["game_id", "player"]),
+    "goalie_dfs": (GOALIES_SCHEMA, ["game_id", "player", "fetched_at"]),
 }
 
 
@@ -44,6 +48,14 @@ class HistoryStore:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
+        """A stored table; of games and goalie scores, the rows of each game's newest result."""
+        rows = self._rows(name)
+        if "fetched_at" not in rows.columns:
+            return rows
+        newest = rows.groupBy("game_id").agg(F.max("fetched_at").alias("fetched_at"))
+        return rows.join(newest, ["game_id", "fetched_at"], "left_semi")
+
+    def _rows(self, name: str) -> DataFrame:
         schema, _ = TABLES[name]
         if not _exists(self.spark, self.path(name)):
             return self.spark.createDataFrame([], schema)
@@ -59,10 +71,15 @@ class HistoryStore:
         return self.read("goalie_dfs")
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows whose key is not stored yet (one writer at a time)."""
+        """Append rows whose key is not stored yet (one writer at a time).
+
+        Only the seasons of ``rows``, a handful of numbers, are read back for that.
+        """
         schema, key = TABLES[name]
         columns = [c.split()[0] for c in schema.split(", ")]
-        fresh = rows.select(*columns).join(self.read(name).select(*key), key, "left_anti")
+        seasons = [r["season"] for r in rows.select("season").distinct().collect()]
+        stored = self._rows(name).where(F.col("season").isin(seasons)).select(*key)
+        fresh = rows.select(*columns).join(stored, key, "left_anti")
         (fresh.write.mode("append").partitionBy("season").parquet(self.path(name)))
 
     def append_failures(self, failed: DataFrame) -> None:

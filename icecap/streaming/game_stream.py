@@ -5,14 +5,16 @@ the regular-season games whose results it carries - plays and box scores are
 already landed - and appends games, skater and goalie scores to the store. The
 checkpoint records which files were read, so a restart reads no file twice;
 the store's key anti-joins make a replayed batch append nothing. A result that
-lands late is simply picked up by a later trigger.
+lands late is simply picked up by a later trigger, and a revised result replaces
+the stored one together with the goalie scores that depend on it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from icecap.operators.games import games_to_load
+from icecap.operators.games import games_to_load, latest_game_info
 from icecap.plans.ingest import append_history, score_and_stage
 from icecap.rules import DEFAULT_RULES, Rules
 from icecap.session import scratch_path
@@ -22,31 +24,32 @@ from icecap.sources.history import HistoryStore
 
 def ingest_batch(tables: FeedTables, store: HistoryStore, info: DataFrame, as_of=None,
                  rules: Rules = DEFAULT_RULES) -> None:
-    """Score and append the games whose result rows are in ``info``."""
+    """Score and append the games whose result rows in ``info`` are new or newer than stored."""
     spark = tables.spark
     games = (games_to_load(tables.schedule(), None, as_of)
-             .join(info.select("game_id").distinct(), "game_id", "left_semi")
-             .join(store.games().select("game_id"), "game_id", "left_anti"))
+             .join(latest_game_info(info).select("game_id", "fetched_at"), "game_id")
+             .join(store.games().select("game_id", F.col("fetched_at").alias("stored_at")), "game_id", "left")
+             .where(F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at")))
+             .drop("fetched_at", "stored_at"))
     staging = scratch_path(spark, "stream-batch")
     games.write.parquet(f"{staging}/candidates")
     games = spark.read.parquet(f"{staging}/candidates")
     load = score_and_stage(tables, staging, games, rules, game_info=info)
-    append_history(store, load)
+    append_history(store, load, info)
 
 
-def run_game_stream(tables: FeedTables, game_info_dir: str, store: HistoryStore,
+def run_game_stream(tables: FeedTables, game_info_path: str, store: HistoryStore,
                     checkpoint: str, as_of=None, rules: Rules = DEFAULT_RULES,
-                    fmt: str = "parquet", file_glob: str | None = None) -> None:
-    """Process every result file of ``game_info_dir`` not yet seen, then stop.
-
-    ``file_glob`` restricts the files read by name (for example when results
-    land beside other tables).
-    """
+                    fmt: str = "parquet") -> None:
+    """Process every result file of ``game_info_path``, a folder or one file, not yet seen, then stop."""
     spark = tables.spark
     reader = spark.readStream.schema(SCHEMAS["game_info"]).format(fmt)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.load(game_info_dir)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(game_info_path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isFile():  # a stream starts from a folder
+        stream = reader.option("pathGlobFilter", path.getName()).load(path.getParent().toString())
+    else:
+        stream = reader.load(game_info_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(tables, store, batch, as_of, rules)

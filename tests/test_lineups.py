@@ -99,6 +99,23 @@ def test_pruning_in_blocks_equals_pruning_at_once(players):
     assert list(prune_dominated(salary, value, flags, util, ids, 8, block=3)) == list(at_once)
 
 
+def test_any_whole_salary_is_accepted():
+    """Salaries that share no unit make a large table, and still the best lineup."""
+    salary = [3001, 4237, 3000, 3100, 5003, 3500, 2999, 4100, 3777, 3333]
+    objective = [9, 8, 7, 6, 5, 4, 3, 2, 1, 10]
+    c, w, d = ([k in kinds for k in "CWDCWDWWDC"] for kinds in ("C", "W", "D"))
+    got = solve(list(range(10)), objective, salary, c, w, d, [True] * 10, [50000, 27911], max_decision_bytes=1 << 26)
+    for cap, lineup in zip([50000, 27911], got):
+        true = [(-sum(objective[i] for i in k), sum(salary[i] for i in k), list(k))
+                for k in itertools.combinations(range(10), 8)
+                if sum(salary[i] for i in k) <= cap and sum(c[i] for i in k) >= 2
+                and sum(w[i] for i in k) >= 3 and sum(d[i] for i in k) >= 2]
+        assert (lineup is None) == (not true)
+        if true:
+            best = min(true)
+            assert lineup == (best[2], -best[0], best[1])
+
+
 def test_zero_minimum_drops_that_position_rule():
     ids = list(range(1, 11))
     objective = [9, 8, 7, 6, 5, 4, 3, 2, 1, 10]
