@@ -163,7 +163,7 @@ def score_goalie_games(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = go.score_goalie_games(t.plays(), t.box_scores(), t.schedule(), t.game_info(),
                                    DEFAULT_RULES.goalie)
     store = HistoryStore(spark, scratch_path(spark, "goalies"))
-    store.append("goalie_dfs", scores)
+    store.append("goalie_dfs", ingest.with_result_time(scores, t.game_info()))
     return store.goalies().drop("season", "fetched_at")
 
 

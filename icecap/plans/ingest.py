@@ -82,17 +82,21 @@ def stage(load: ScoredLoad, path: str) -> ScoredLoad:
                         for n in ("games", "skaters", "goalies")))
 
 
+def with_result_time(rows: DataFrame, game_info: DataFrame) -> DataFrame:
+    """Rows of games with the time that the newest result of their game was fetched."""
+    # A missing time counts as the oldest, so that keys stay comparable.
+    fetched = F.coalesce("fetched_at", F.timestamp_seconds(F.lit(0))).alias("fetched_at")
+    return rows.join(latest_game_info(game_info).select("game_id", fetched), "game_id")
+
+
 def append_history(store: HistoryStore, load: ScoredLoad, game_info: DataFrame) -> None:
     """Append a staged load; scores first and games last, each anti-joined on its key.
 
     ``game_info`` holds the results that the load was scored with.
     """
-    # A missing time counts as the oldest, so that keys stay comparable.
-    fetched = F.coalesce("fetched_at", F.timestamp_seconds(F.lit(0))).alias("fetched_at")
-    versions = latest_game_info(game_info).select("game_id", fetched)
     store.append("skater_dfs", load.skaters)
-    store.append("goalie_dfs", load.goalies.join(versions, "game_id"))
-    store.append("games", load.games.join(versions, "game_id"))
+    store.append("goalie_dfs", with_result_time(load.goalies, game_info))
+    store.append("games", with_result_time(load.games, game_info))
 
 
 def ingest_candidates(schedule: DataFrame, store: HistoryStore, as_of=None) -> DataFrame:
