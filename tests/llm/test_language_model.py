@@ -37,3 +37,10 @@ def test_scores(spark):
         assert math.isclose(r.base_score, base, rel_tol=1e-6) and math.isfinite(r.score) and r.score < 0
     held_out = [r for i, r in got.items() if i % 5 == 0 and i < 500]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_empty_table_and_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    assert language_model.score_documents(docs.limit(0), docs["doc_id"] > 0).count() == 0
+    unlearnt = language_model.score_documents(docs, docs["doc_id"] > 5).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in unlearnt) == [(1, 0, 0), (3, 0, 0)]
