@@ -350,11 +350,11 @@ def game_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skater_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slate(spark, data_dir).form.skaters()
+    return _slate(spark, data_dir).form_of(roles=("skater",)).skaters()
 
 
 def goalie_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slate(spark, data_dir).form.goalies()
+    return _slate(spark, data_dir).form_of(roles=("goalie",)).goalies()
 
 
 def combine_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,15 +183,18 @@ def combine_form(skater_form: DataFrame, goalie_form: DataFrame) -> DataFrame:
 
 
 class FormTables:
-    """Form tables of one set of scores, slates and aliases, sharing one plan."""
+    """Form tables of one set of scores, slates and aliases, sharing one plan.
+
+    ``roles`` names the roles that will be asked for; the games of others are left out.
+    """
 
     def __init__(self, skaters: DataFrame, goalies: DataFrame, games: DataFrame,
                  slates: DataFrame, aliases: DataFrame, rules: FormRules = FormRules(),
-                 players: DataFrame | None = None):
+                 players: DataFrame | None = None, roles: tuple[str, ...] = ("skater", "goalie")):
         self.rules = rules
         history = resolve_history(score_history(skaters, goalies, games, rules), aliases)
-        self.rolling = rolling_form(history, {"skater": rules.skater_games,
-                                              "goalie": rules.goalie_games})
+        games_by_role = {"skater": rules.skater_games, "goalie": rules.goalie_games}
+        self.rolling = rolling_form(history, {role: games_by_role[role] for role in roles})
         self.as_of = as_of_slates(self.rolling, slates, players=players)
 
     def skaters(self) -> DataFrame:

@@ -125,17 +125,19 @@ class SlateJob:
     @cached_property
     def form(self) -> fm.FormTables:
         """Form of every player before every slate."""
-        return self._form()
+        return self.form_of()
 
-    def _form(self, players: DataFrame | None = None) -> fm.FormTables:
+    def form_of(self, players: DataFrame | None = None,
+                roles: tuple[str, ...] = ("skater", "goalie")) -> fm.FormTables:
+        """Form of some players (slate_id, player) or roles only."""
         h = self.history
         return fm.FormTables(h.skaters, h.goalies, h.games, self.t.slates(),
-                             self.t.name_aliases(), self.rules.form, players)
+                             self.t.name_aliases(), self.rules.form, players, roles)
 
     # --- pool -----------------------------------------------------------------
     @cached_property
     def freshest(self) -> DataFrame:
-        return pl.keep_freshest_history(self.roster, self._form(self.roster).combined())
+        return pl.keep_freshest_history(self.roster, self.form_of(self.roster).combined())
 
     @cached_property
     def pool(self) -> DataFrame:

@@ -132,5 +132,5 @@ def test_candidates_blend_recent_and_site_averages(job):
 
 def test_form_is_computed_for_rostered_players_only(job):
     listed = {(r.slate_id, r.player) for r in job.roster.collect()}
-    form = job._form(job.roster).as_of.collect()
+    form = job.form_of(job.roster).as_of.collect()
     assert form and {(r.slate_id, r.player) for r in form} <= listed
