@@ -1,17 +1,19 @@
 """Near copies among embeddings by search on a robust-pruned flat graph.
 
 1. Centres from a bounded sample cut the vectors into shards; every vector goes to its
-   nearest few, so shards overlap. A shard too large for one task is dealt into blocks.
+   nearest few, so shards overlap. Centres whose vectors are mostly within range of each
+   other share one shard. A shard too large for one task is dealt into blocks.
 2. Every block gets a flat graph: a vector keeps its nearest neighbour, drops all others
    that this one is clearly nearer to, and goes on with the next. The adjacency lists that
    a vector has from all its shards are united.
 3. Every vector is searched in each of its shards: best-first from the medoids of the
-   blocks, then onwards from every vector found within range until no more turn up.
+   blocks, then onwards from every vector found within range until no more turn up. Two
+   blocks of one shard have no common graph and are compared directly.
 4. Found pairs are verified in double precision and counted in the first shard that both
    vectors share. A task passes on one count and one link per vector, never its pairs, so
    a large group of copies costs no more rows than any other vectors.
 5. The recall is audited against brute force for a fixed number of vectors; while it is
-   too low, all is done again with more overlap.
+   too low, all is done again with more overlap and larger shards.
 
 Equal vectors are one node with a weight.
 """
@@ -35,7 +37,8 @@ BLOCK = 1000
 DEGREE, SLACK = 24, 1.2
 #: Vectors that a search expands before it turns to those in range.
 STEPS = 24
-#: Vectors whose links are checked by brute force, and the part of them that must be found.
+#: Vectors whose links are checked by brute force, drawn evenly and once more by their links,
+#: and the part of the links that must be found.
 AUDITED, RECALL = 1024, 0.98
 
 
@@ -48,8 +51,11 @@ def matrix(vectors: pd.Series, width: int | None = None) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-300)
 
 
-def fit_centres(nodes: DataFrame, n: int) -> np.ndarray:
-    """Centres of about ``SHARD`` vectors each, fitted on at most ``SAMPLED`` vectors per centre."""
+def fit_centres(nodes: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres of about ``SHARD`` vectors each, fitted on at most ``SAMPLED`` vectors per centre.
+
+    Also returns the mean cosine between the sampled vectors of every two centres.
+    """
     k = min(MOST_CENTRES, -(-n // SHARD))
     drawn = nodes.orderBy(F.xxhash64("node"), "node").limit(k * SAMPLED).select("vector").toPandas()
     points = matrix(drawn["vector"])
@@ -60,7 +66,11 @@ def fit_centres(nodes: DataFrame, n: int) -> np.ndarray:
         np.add.at(sums, own, points)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(length > 1e-9, sums / np.maximum(length, 1e-9), centres)
-    return centres
+    own = (points @ centres.T).argmax(axis=1)
+    means = np.zeros_like(centres)
+    np.add.at(means, own, points)
+    means /= np.maximum(np.bincount(own, minlength=k), 1)[:, None]
+    return centres, means @ means.T
 
 
 def pruned_neighbours(unit: np.ndarray) -> list[np.ndarray]:
@@ -106,17 +116,21 @@ def search(unit: np.ndarray, edges: np.ndarray, starts: list[int], least: float)
     return near >= least
 
 
-def linked_nodes(nodes: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
-    """node, links (weight of all nodes found within range) and root (a node that it reaches)."""
+def linked_nodes(nodes: DataFrame, centres: np.ndarray, shard_of: np.ndarray, overlap: int, least: float) -> DataFrame:
+    """node, links (weight of all nodes found within range) and root (a node that it reaches).
+
+    ``shard_of`` names the shard of every centre.
+    """
     overlap = min(overlap, len(centres))
 
     @F.pandas_udf("array<int>")
     def nearest_shards(vectors: pd.Series) -> pd.Series:
         near = matrix(vectors, centres.shape[1]) @ centres.T
-        return pd.Series(list(np.sort(np.argsort(-near, axis=1, kind="stable")[:, :overlap], axis=1).astype(np.int32)))
+        nearest = np.argsort(-near, axis=1, kind="stable")[:, :overlap]
+        return pd.Series(list(np.sort(shard_of[nearest], axis=1).astype(np.int32)))
 
     placed = staged(nodes.withColumn("shards", nearest_shards("vector"))
-                    .withColumn("shard", F.explode("shards")), "vector-shards")
+                    .withColumn("shard", F.explode(F.array_distinct("shards"))), "vector-shards")
     sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = placed.join(F.broadcast(sizes), "shard").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks").cast("long")).cast("int"))
@@ -133,18 +147,18 @@ def linked_nodes(nodes: DataFrame, centres: np.ndarray, overlap: int, least: flo
     def find(pdf: pd.DataFrame) -> pd.DataFrame:
         shard, low, high = (pdf[c].iloc[0] for c in ("shard", "low", "high"))
         unit, own, block = matrix(pdf["vector"]), pdf["node"].to_numpy(), pdf["block"].to_numpy()
-        order = np.argsort(own)
-        edges = np.zeros((len(pdf), len(pdf)), bool)
-        ends = np.concatenate(pdf["near"].to_numpy())
-        begins = np.repeat(np.arange(len(pdf)), pdf["near"].map(len))
-        at = order[np.minimum(np.searchsorted(own, ends, sorter=order), len(own) - 1)]
-        edges[begins[own[at] == ends], at[own[at] == ends]] = True
-        edges |= edges.T
-        medoids = []
-        for b in {low, high}:
-            if len(inside := np.flatnonzero(block == b)):
-                medoids.append(inside[(unit[inside] @ unit[inside].sum(axis=0)).argmax()])
-        found = search(unit, edges, medoids, least)
+        if low != high:
+            found = unit @ unit.T >= least
+        else:
+            order = np.argsort(own)
+            edges = np.zeros((len(pdf), len(pdf)), bool)
+            ends = np.concatenate(pdf["near"].to_numpy())
+            begins = np.repeat(np.arange(len(pdf)), pdf["near"].map(len))
+            at = order[np.minimum(np.searchsorted(own, ends, sorter=order), len(own) - 1)]
+            edges[begins[own[at] == ends], at[own[at] == ends]] = True
+            edges |= edges.T
+            medoid = (unit @ unit.sum(axis=0)).argmax()
+            found = search(unit, edges, [medoid], least)
         # A pair counts in one place: the first shard of both, and the group of their two blocks.
         found |= found.T
         np.fill_diagonal(found, False)
@@ -169,12 +183,19 @@ def linked_nodes(nodes: DataFrame, centres: np.ndarray, overlap: int, least: flo
 
 
 def audited_recall(nodes: DataFrame, found: DataFrame, least: float) -> float:
-    """Part of the links of ``AUDITED`` nodes, drawn by hash, that ``found`` counts; all nodes are compared.
+    """Part of the links of drawn nodes that ``found`` counts; all nodes are compared with them.
 
-    Each node's own part weighs the less the more links it has, so a large group does not
-    hide what is missed elsewhere.
+    The lowest of three means: over nodes drawn evenly, over the same with less weight the
+    more links a node has, and over nodes drawn in proportion to their links. So neither a
+    large group hides what is missed elsewhere, nor the others what is missed in it.
     """
-    drawn = nodes.orderBy(F.xxhash64("node", F.lit("audit")), "node").limit(AUDITED).toPandas()
+    evenly = nodes.orderBy(F.xxhash64("node", F.lit("audit")), "node").limit(AUDITED)
+    chance = (F.pmod(F.xxhash64("node", F.lit("links")), F.lit(1 << 40)) + 1) / float(1 << 40)
+    by_links = nodes.join(found.where("links > 0").orderBy(-F.log(chance) / F.col("links"), "node").limit(AUDITED)
+                          .select("node"), "node")
+    drawn = evenly.withColumn("even", F.lit(1)).unionByName(by_links.withColumn("even", F.lit(0))).groupBy("node").agg(
+        F.first("vector").alias("vector"), F.max("even").alias("even"), F.min("even").alias("uneven")).toPandas()
+    even, by_link = (set(drawn["node"][drawn[c] == v]) for c, v in (("even", 1), ("uneven", 0)))
     wanted, length = matrix(drawn["vector"]), drawn["vector"].map(len).to_numpy()
     own = drawn["node"].to_numpy()
 
@@ -188,9 +209,13 @@ def audited_recall(nodes: DataFrame, found: DataFrame, least: float) -> float:
         yield pd.DataFrame({"node": own, "true_links": total})
 
     true = nodes.mapInPandas(count, "node long, true_links long").groupBy("node").agg(F.sum("true_links").alias("true_links"))
-    weighed = true.where("true_links > 0").join(found, "node", "left").agg(
-        F.sum(F.col("links") / F.col("true_links") ** 2), F.sum(1 / F.col("true_links"))).first()
-    return weighed[0] / weighed[1] if weighed[1] else 1.0
+    checked = true.where("true_links > 0").join(found, "node", "left").select(
+        "node", "true_links", F.coalesce("links", F.lit(0)).alias("links")).toPandas()
+    part, weight = checked["links"] / checked["true_links"], 1 / checked["true_links"]
+    in_even, in_links = checked["node"].isin(even), checked["node"].isin(by_link)
+    means = [np.average(part[rows], weights=w[rows]) for rows, w in
+             ((in_even, weight), (in_even, weight * 0 + 1), (in_links, weight * 0 + 1)) if rows.any()]
+    return min(means, default=1.0)
 
 
 def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -210,14 +235,15 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     rows = rows.withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     nodes = staged(rows.dropna(subset=["node"]).groupBy("node").agg(
         F.first("vector").alias("vector"), F.count("*").alias("weight")), "vectors")
-    n, overlap = nodes.count(), 2
-    centres = fit_centres(nodes, n) if n else np.ones((1, 1))
+    n, overlap, close = nodes.count(), 2, least
+    centres, alike = fit_centres(nodes, n) if n else (np.ones((1, 1)), np.ones((1, 1)))
     while True:
-        found = staged(linked_nodes(nodes, centres, overlap, least), "vector-links")
+        shard_of = joined_up(alike >= close)
+        found = staged(linked_nodes(nodes, centres, shard_of, overlap, least), "vector-links")
         links = staged(found.groupBy("node").agg(F.sum("links").alias("links")), "link-counts")
         if overlap >= len(centres) or audited_recall(nodes, links, least) >= RECALL:
             break
-        overlap *= 2
+        overlap, close = overlap * 2, 2 * close - 1
     groups = connected_groups(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     placed = (rows.select("id", "node").join(links.join(nodes.select("node", "weight"), "node"), "node", "left")
               .join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")))

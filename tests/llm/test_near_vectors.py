@@ -56,6 +56,22 @@ def test_equals_comparison_of_all_pairs(spark, monkeypatch, block):
     assert sum(got[i] == true[i] for i in true) >= 0.97 * len(true)
 
 
+def test_large_group_of_different_vectors_is_counted_whole(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD", 40)
+    monkeypatch.setattr(near_vectors, "BLOCK", 300)
+    rng = np.random.default_rng(8)
+    pairs = np.repeat(rng.normal(size=(300, 32)), 2, axis=0) + rng.normal(size=(600, 32)) * 0.05
+    group = rng.normal(size=32) + rng.normal(size=(1000, 32)) * 0.15
+    vectors = np.concatenate([pairs, group])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(table).collect()}
+    found = np.array([got[i] for i in range(len(vectors))])
+    assert (found <= true).all() and true[600:].min() > 900
+    assert (found[600:] / true[600:]).mean() >= 0.98 and (found[:600] / true[:600]).mean() >= 0.98
+
+
 def test_chain_is_one_component(spark):
     rows = [(i, [math.cos(i / 3), math.sin(i / 3)]) for i in range(9)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
