@@ -11,7 +11,9 @@ classes agree in a coordinate with a probability equal to their sets' similarity
   that many documents share is common and stays out of it.
 * Skip: inside a posting, matches are counted only to join its members up, never to list
   its pairs: each posting passes on at most one link per member. Large postings are dealt
-  into blocks that share one centre, another centre in every posting.
+  into blocks that share one centre, another centre in every posting. Where that leaves a
+  posting in several clusters, its blocks are compared with each other, but for those
+  within its largest cluster.
 * The clusters that come out hold every pair above the match threshold. Their members are
   compared on full sets, again in blocks of bounded size, and each block passes on at most
   one confirmed link per member. A class that reaches another by confirmed links shares
@@ -127,10 +129,31 @@ def clusters(postings: DataFrame, classes: DataFrame) -> DataFrame:
         some = np.flatnonzero((label >= 0) & (label != np.arange(len(pdf))))
         return pd.DataFrame({"a": nodes[some], "b": nodes[label[some]]}) if len(some) else None
 
-    rows = (dealt.join(classes.select("node", "signature"), "node")
-            .repartition("token", "block").sortWithinPartitions("token", "block"))
-    links = rows.mapInPandas(lambda batches: over_groups(batches, ["token", "block"], join_up), "a long, b long")
-    return connected_groups(links)
+    def compared(dealt: DataFrame, keys: list[str]) -> DataFrame:
+        rows = (dealt.join(classes.select("node", "signature"), "node")
+                .repartition(*keys).sortWithinPartitions(*keys))
+        return rows.mapInPandas(lambda batches: over_groups(batches, keys, join_up), "a long, b long")
+
+    groups = staged(connected_groups(compared(dealt, ["token", "block"])), "posting-groups")
+    large = staged(postings.join(tokens.where("blocks > 1").select("token"), "token").join(groups, "node", "left")
+                   .select("token", "node", F.coalesce("root", "node").alias("root")), "large-postings")
+    parted = staged(large.groupBy("token", "root").agg(F.count("*").alias("n")).groupBy("token").agg(
+        F.max_by("root", "n").alias("largest"), F.max("n").alias("inside"), F.sum("n").alias("n"))
+        .where("n > inside").select("token", "largest", F.ceil(F.col("inside") / BLOCK).cast("int").alias("joined"),
+                                    F.ceil((F.col("n") - F.col("inside")) / BLOCK).cast("int").alias("apart")),
+        "parted-postings")
+    if parted.isEmpty():
+        return groups
+    inside, place = F.col("root") == F.col("largest"), F.xxhash64("token", "node")
+    own = F.when(inside, F.col("apart") + F.pmod(place, F.col("joined").cast("long"))) \
+        .otherwise(F.pmod(place, F.col("apart").cast("long"))).cast("int")
+    # Blocks of the largest cluster come last and meet only the others.
+    others = F.when(inside, F.sequence(F.lit(0), F.col("apart") - 1)).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("apart") + F.col("joined") - 1), F.col("own")))
+    pairs = large.join(parted, "token").withColumn("own", own).withColumn("other", F.explode(others)).select(
+        "token", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node")
+    more = compared(pairs, ["token", "low", "high"])
+    return connected_groups(more.union(groups.select("node", "root")))
 
 
 def confirmed_links(sets: DataFrame, members: DataFrame) -> DataFrame:

@@ -65,6 +65,19 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     check(spark, made_up_rows(4, bases=5, copies=50))
 
 
+def test_isolated_pairs_of_a_large_posting_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 5)
+    rng = random.Random(5)
+    rows = []
+    for pair in range(30):
+        signature = [7] + [rng.randrange(1 << 30) for _ in range(near_copies.COORDINATES - 1)]
+        rows += [(2 * pair, signature), (2 * pair + 1, signature)]
+    classes = spark.createDataFrame(rows, "node long, signature array<int>")
+    postings = classes.selectExpr("7L as token", "node")
+    got = {(r.node, r.root) for r in near_copies.clusters(postings, classes).collect()}
+    assert got == {(i, i - i % 2) for i in range(60)}
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     rows = [(4, "a b c"), (4, "a b c"), (None, "a b c"), (None, None), (2, "other words"), (2, "a b c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
