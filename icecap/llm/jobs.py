@@ -76,8 +76,8 @@ def chats_read_back(turns: DataFrame) -> DataFrame:
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Component of near copies of every document; the document with the smallest id is kept."""
-    return near_copies.near_copies(read_table(spark, data_dir, "documents"))
+    """Component of near copies by two-word shingles of every document; the one with the smallest id is kept."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"), width=2)
 
 
 def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:

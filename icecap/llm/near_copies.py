@@ -1,6 +1,6 @@
 """Near copies by an inverted join on MinHash signature coordinates.
 
-A document's set is its distinct two-word shingles. Documents with equal sets form one
+A document's set is its distinct shingles: runs of a few words, five unless told otherwise. Documents with equal sets form one
 class, and only classes are compared. A class has a signature of 48 coordinates; two
 classes agree in a coordinate with a probability equal to their sets' similarity.
 
@@ -49,11 +49,14 @@ BLOCK_SHINGLES = 1_000_000
 SEEDS = np.random.default_rng(17).integers(1, 1 << 63, (COORDINATES, 2), np.uint64) | np.uint64(1)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Sorted distinct two-word shingles of every text, as hashes; a lone word stands for itself."""
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
+    """Sorted distinct shingles of ``width`` words of every text, as hashes; a shorter text is one shingle."""
     hashes, _, first = words(data, offsets)
-    pairs = mixed(hashes[:-1] * np.uint64(0x9FB21C651E98DF25) + hashes[1:])
-    return [np.unique(pairs[a:b - 1]) if b - a > 1 else hashes[a:b] for a, b in zip(first[:-1], first[1:])]
+    runs = [hashes]
+    for i in range(1, width):
+        runs.append(mixed(runs[-1][:-1] * np.uint64(0x9FB21C651E98DF25) + hashes[i:]))
+    lengths = np.clip(np.diff(first), 1, width)
+    return [np.unique(runs[n - 1][a:max(b - n + 1, a)]) for a, b, n in zip(first[:-1], first[1:], lengths)]
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -74,13 +77,13 @@ def set_key(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def sketched(texts: DataFrame) -> DataFrame:
+def sketched(texts: DataFrame, width: int) -> DataFrame:
     """id, n_shingles, node (key of the set) and signature of every row of (id, text)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_chunks(batch.column(1).fill_null("")):
-                sets = shingle_sets(data, offsets)
+                sets = shingle_sets(data, offsets, width)
                 values = pa.array(signatures(sets).view(np.int32).ravel())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[rows], pa.array([len(s) for s in sets], pa.int64()),
@@ -196,13 +199,13 @@ def confirmed_links(sets: DataFrame, members: DataFrame) -> DataFrame:
     return rows.mapInPandas(lambda batches: over_groups(batches, keys, confirm), "a long, b long")
 
 
-def full_sets(texts: DataFrame) -> DataFrame:
+def full_sets(texts: DataFrame, width: int) -> DataFrame:
     """node and shingles of every row of (id, text)."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(1).fill_null("")):
-                sets = shingle_sets(data, offsets)
+                sets = shingle_sets(data, offsets, width)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([set_key(s) for s in sets], pa.int64()),
                      pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
@@ -210,8 +213,8 @@ def full_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(collect, "node long, shingles array<long>")
 
 
-def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Component of every document under links of similarity 0.8 or more.
+def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5) -> DataFrame:
+    """Component of every document under links of similarity 0.8 or more between shingles of ``width`` words.
 
     Returns the id column, ``n_shingles``, ``component_id`` (the smallest id that links
     reach, its own included) and ``kept`` (whether that is the row's own id), one row per
@@ -219,12 +222,12 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     id can link others but are never kept where a row with one is; an empty table gives no rows.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = staged(sketched(texts), "sketches")
+    rows = staged(sketched(texts, width), "sketches")
     classes = staged(rows.where("n_shingles > 0").groupBy("node").agg(
         F.first("signature").alias("signature"), F.min("id").alias("id")), "classes")
     members = staged(clusters(staged(prefix_postings(classes), "postings"), classes), "clusters")
     some = classes.join(members, "node").select(F.col("id").alias("wanted")).distinct()
-    sets = full_sets(texts.join(some, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")).dropDuplicates(["node"])
+    sets = full_sets(texts.join(some, F.col("id").eqNullSafe(F.col("wanted")), "left_semi"), width).dropDuplicates(["node"])
     groups = connected_groups(confirmed_links(sets, members))
     placed = rows.select("id", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "group", F.coalesce("root", "node"))

@@ -49,7 +49,7 @@ def made_up_rows(seed, bases=12, copies=25):
 
 def check(spark, rows):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, node string")
-    got = {r.doc_id: r for r in near_copies.near_copies(docs).collect()}
+    got = {r.doc_id: r for r in near_copies.near_copies(docs, width=2).collect()}
     assert len(got) == len(rows)
     for (key, text), component in zip(rows, components(rows)):
         assert got[key].n_shingles == len(shingles(text))
@@ -78,9 +78,17 @@ def test_isolated_pairs_of_a_large_posting_meet(spark, monkeypatch):
     assert got == {(i, i - i % 2) for i in range(60)}
 
 
+def test_scattered_changes_count_more_in_longer_shingles(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"other{i}" if i % 20 == 10 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.kept for r in near_copies.near_copies(docs).orderBy("doc_id").collect()] == [True, True]
+    assert [r.kept for r in near_copies.near_copies(docs, width=2).orderBy("doc_id").collect()] == [True, False]
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     rows = [(4, "a b c"), (4, "a b c"), (None, "a b c"), (None, None), (2, "other words"), (2, "a b c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_copies.near_copies(docs).collect())
+    got = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_copies.near_copies(docs, width=2).collect())
     assert got == [(0, 0, True), (0, 2, False), (2, 2, True), (2, 2, True), (4, 2, False), (4, 2, False)]
-    assert near_copies.near_copies(docs.limit(0)).count() == 0
+    assert near_copies.near_copies(docs.limit(0), width=2).count() == 0
