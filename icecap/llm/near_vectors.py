@@ -13,7 +13,8 @@
    vectors share. A task passes on one count and one link per vector, never its pairs, so
    a large group of copies costs no more rows than any other vectors.
 5. The recall is audited against brute force for a fixed number of vectors; while it is
-   too low, all is done again with more overlap and larger shards.
+   too low, all is done again with more overlap and larger shards, at last with a direct
+   comparison of all pairs.
 
 Equal vectors are one node with a weight.
 """
@@ -116,10 +117,11 @@ def search(unit: np.ndarray, edges: np.ndarray, starts: list[int], least: float)
     return near >= least
 
 
-def linked_nodes(nodes: DataFrame, centres: np.ndarray, shard_of: np.ndarray, overlap: int, least: float) -> DataFrame:
+def linked_nodes(nodes: DataFrame, centres: np.ndarray, shard_of: np.ndarray, overlap: int, least: float,
+                 direct: bool = False) -> DataFrame:
     """node, links (weight of all nodes found within range) and root (a node that it reaches).
 
-    ``shard_of`` names the shard of every centre.
+    ``shard_of`` names the shard of every centre. With ``direct``, all pairs of a shard are compared.
     """
     overlap = min(overlap, len(centres))
 
@@ -147,7 +149,7 @@ def linked_nodes(nodes: DataFrame, centres: np.ndarray, shard_of: np.ndarray, ov
     def find(pdf: pd.DataFrame) -> pd.DataFrame:
         shard, low, high = (pdf[c].iloc[0] for c in ("shard", "low", "high"))
         unit, own, block = matrix(pdf["vector"]), pdf["node"].to_numpy(), pdf["block"].to_numpy()
-        if low != high:
+        if direct or low != high:
             found = unit @ unit.T >= least
         else:
             order = np.argsort(own)
@@ -235,14 +237,15 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     rows = rows.withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     nodes = staged(rows.dropna(subset=["node"]).groupBy("node").agg(
         F.first("vector").alias("vector"), F.count("*").alias("weight")), "vectors")
-    n, overlap, close = nodes.count(), 2, least
+    n, overlap, close, direct = nodes.count(), 2, least, False
     centres, alike = fit_centres(nodes, n) if n else (np.ones((1, 1)), np.ones((1, 1)))
     while True:
-        shard_of = joined_up(alike >= close)
-        found = staged(linked_nodes(nodes, centres, shard_of, overlap, least), "vector-links")
+        shard_of = np.zeros(len(centres), int) if direct else joined_up(alike >= close)
+        found = staged(linked_nodes(nodes, centres, shard_of, overlap, least, direct), "vector-links")
         links = staged(found.groupBy("node").agg(F.sum("links").alias("links")), "link-counts")
-        if overlap >= len(centres) or audited_recall(nodes, links, least) >= RECALL:
+        if direct or audited_recall(nodes, links, least) >= RECALL:
             break
+        direct = overlap >= len(centres) or not shard_of.any()
         overlap, close = overlap * 2, 2 * close - 1
     groups = connected_groups(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     placed = (rows.select("id", "node").join(links.join(nodes.select("node", "weight"), "node"), "node", "left")

@@ -72,6 +72,14 @@ def test_large_group_of_different_vectors_is_counted_whole(spark, monkeypatch):
     assert (found[600:] / true[600:]).mean() >= 0.98 and (found[:600] / true[:600]).mean() >= 0.98
 
 
+def test_last_pass_compares_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "search", lambda unit, edges, starts, least: np.eye(len(unit), dtype=bool))
+    rows = made_up_vectors(2, n=300)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(table).collect()}
+    assert got == brute_force(rows)
+
+
 def test_chain_is_one_component(spark):
     rows = [(i, [math.cos(i / 3), math.sin(i / 3)]) for i in range(9)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
