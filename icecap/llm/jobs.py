@@ -12,11 +12,13 @@ from icecap.llm import (
     chat_tree,
     language_id,
     language_model,
+    license_scan,
     near_copies,
     near_vectors,
     packing,
     secret_scan,
     sharding,
+    whitening,
 )
 from icecap.llm.common import read_table
 
@@ -83,3 +85,24 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between embeddings with cosine 0.9 or more, and the components they form."""
     return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest uncorrelated components of every embedding, each with variance one."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses named in every document; the three base phrases are counted wherever they stand."""
+    found = license_scan.scan(read_table(spark, data_dir, "documents"))
+    base = F.filter("detections", lambda d: d["rank"] < 0)
+
+    def listed(detections):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    firsts = F.transform(base, lambda d: d["first_word"])
+    confidence = F.array_max(F.transform("detections", lambda d: d["confidence"]))
+    return found.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+                        F.array_min(firsts).alias("first_word"), F.array_max(firsts).alias("last_word"),
+                        listed(base).alias("base_labels"), listed(F.col("detections")).alias("labels"),
+                        F.coalesce(confidence, F.lit(0.0)).alias("score"))
