@@ -449,3 +449,79 @@ def stream_game_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     run_game_stream(_tables(spark, data_dir), f"{data_dir.rstrip('/')}/game_info.parquet", store,
                     f"{root}/checkpoint", as_of)
     return store.games().select(*gm.GAME_COLUMNS)
+
+
+def live_skater_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skater points from the folder's play-by-play alone, read as a stream."""
+    from icecap.streaming import live_points as lp
+    root = scratch_path(spark, "live")
+    lp.run_live_points(spark, f"{data_dir.rstrip('/')}/plays.parquet", f"{root}/points", f"{root}/checkpoint")
+    return lp.live_skater_points(spark, f"{root}/points")
+
+
+# --- reports over the stored history ---------------------------------------------
+
+def read_history(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:
+    """Store the folder's scored games and run SQL over them; by default, games newest first."""
+    store = ingest.store_history(_tables(spark, data_dir), scratch_path(spark, "history"))
+    return store.query(sql) if sql else store.query()
+
+
+def _landed_slates(spark: SparkSession, data_dir: str):
+    """The slate job over stored scores and over salaries and aliases landed as CSV files."""
+    from icecap.plans.slate import SlateJob
+    from icecap.sources import salary_files as sf
+    tables = _tables(spark, data_dir)
+    root = scratch_path(spark, "landed")
+    sf.write_salary_csvs(tables.salary_files(), f"{root}/salaries")
+    sf.write_aliases(tables.name_aliases(), f"{root}/aliases")
+    landed = FeedTables(spark, data_dir, others={
+        "salary_files": sf.latest_snapshot(spark, f"{root}/salaries", "*.csv"),
+        "name_aliases": sf.read_aliases(spark, f"{root}/aliases")})
+    store = ingest.store_history(tables, f"{root}/history")
+    return SlateJob(landed, history=store.scores_for_form())
+
+
+def _day_scores(job) -> DataFrame:
+    from icecap.operators import accuracy as ac
+    return ac.day_scores(job.history, job.t.slates(), job.t.name_aliases())
+
+
+def lineup_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and real points of the lineup chosen for every goalie of every slate."""
+    from icecap.operators import accuracy as ac
+    from icecap.operators import lineups as lu
+    job = _landed_slates(spark, data_dir)
+    members = lu.assemble_lineup(job.picks, job.pool, job.goalies)
+    return ac.lineup_backtest(members, job.t.slates(), _day_scores(job))
+
+
+def projection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close recent form, the site's average and their blend came to the real scores."""
+    from icecap.operators import accuracy as ac
+    job = _landed_slates(spark, data_dir)
+    return ac.projection_accuracy(job.pool, job.t.slates(), _day_scores(job))
+
+
+def _skater_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return sk.score_skater_games(t.box_scores(), t.plays(), t.schedule(), t.game_info(), DEFAULT_RULES.skater)
+
+
+def points_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points each team concedes to centres, wings and defence, and how that compares."""
+    from icecap.operators import teams
+    return teams.points_allowed(_skater_scores(spark, data_dir))
+
+
+def teammate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the points of two teammates rise and fall together."""
+    from icecap.operators import teams
+    return teams.teammate_correlation(_skater_scores(spark, data_dir), DEFAULT_RULES.form.skater_games)
+
+
+def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site spellings for feed names that neither salaries nor aliases list."""
+    from icecap.operators import alias_suggestions as al
+    t = _tables(spark, data_dir)
+    return al.suggest_aliases(t.box_scores(), t.salary_files(), t.name_aliases())

@@ -81,8 +81,8 @@ def rolling_form(history: DataFrame, games_by_role: dict[str, int],
     """Per player, role and game: trailing statistics over the last N games.
 
     Adds k (1 for the player's oldest game), n (games in the frame), avg_fpts
-    (null if a score in the frame is null), max_fpts, sd_pct (sample SD / mean,
-    null for a zero mean) and next_date (date of the player's next game).
+    (null if a score in the frame is null), max_fpts (likewise for skaters), sd_pct
+    (sample SD / mean, null for a zero mean) and next_date (date of the player's next game).
 
     The window runs per block of N consecutive games of a player-role, not
     per player: each row also goes to the following block (as the games
@@ -107,11 +107,12 @@ def rolling_form(history: DataFrame, games_by_role: dict[str, int],
         frame = order.rowsBetween(-(n_games - 1), Window.currentRow)
         complete = F.count("fpts").over(frame) == F.count(F.lit(1)).over(frame)
         avg = F.when(complete, F.avg("fpts").over(frame))
+        highest = F.max("fpts").over(frame)
         parts.append(spread.select(
             *history.columns, "k", "_own", "_block",
             F.count(F.lit(1)).over(frame).alias("n"),
             avg.alias("avg_fpts"),
-            F.max("fpts").over(frame).alias("max_fpts"),
+            (F.when(complete, highest) if role == "skater" else highest).alias("max_fpts"),
             F.try_divide(F.stddev_samp("fpts").over(frame), avg).alias("sd_pct"),
             F.lead("game_date").over(order).alias("next_date"),
         ).where(F.col("_own") == F.col("_block")).drop("_own", "_block"))

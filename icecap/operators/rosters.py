@@ -23,14 +23,13 @@ PRIMARY_LINES = "p"
 FALLBACK_NAMES = ".pname, .name"
 ALL_SELECTORS = [PRIMARY_DATE, FALLBACK_DATE, PRIMARY_LINES, FALLBACK_NAMES]
 
-# Separators between names of one line: "--" with optional spaces, " - ", or an
-# en dash. A hyphen inside a name does not split, with or without a space after it.
-LINE_SEPARATOR = r" ?-- ?| - | ?–"
-# A first token containing a digit, or starting with one of these words, is noise.
-NOISE_DIGIT = r"[0-9]"
-NOISE_START = r"^\s*(NHL|Scratched|Injured|Status [Rr]eport|Suspended|Listen|Watch)"
+# Names of one line are parted by "--", a hyphen before a space or an en dash after one. Other
+# hyphens belong to names.
+LINE_SEPARATOR = r"--|- | –"
+# A paragraph is noise when its first name holds a digit or one of these words.
+NOISE = r"[0-9]|NHL|Scratched|Injured|Status report|Status Report|Suspended|Listen|Watch"
 HEADING = r"[Pp]rojected|[Ll]ineup"
-HEADING_SUFFIX = r"(?s)^(.*?) [Pp]rojected [Ll]ineup"
+HEADING_SUFFIX = r" [Pp]rojected [Ll]ineup"
 LINE_SIZES = {3: "F", 2: "D", 1: "G"}
 # Fewest lines a complete team lists: forward lines, defence pairs, goalies.
 MIN_LINES = {"F": 4, "D": 3, "G": 2}
@@ -90,49 +89,39 @@ def primary_paragraphs(elements: DataFrame) -> DataFrame:
                           ).select("page_id", "slate_id", "ord", "text")
 
 
-def _heading_team(text):
-    return F.when(text.rlike(HEADING), F.regexp_replace(text, HEADING_SUFFIX, "$1"))
+def _team_lines(paragraphs: DataFrame) -> DataFrame:
+    """Paragraphs with their names (trimmed) and the team of the nearest heading above.
 
-
-def _carry_team(df: DataFrame) -> DataFrame:
+    Noise and blank paragraphs are dropped before teams are carried down; then headings,
+    rows before the first heading and teams containing 'Below' are dropped.
+    """
+    names = F.transform(F.split("text", LINE_SEPARATOR, -1), trim_unicode)
+    first = F.get("players", 0)
+    heading = F.when(first.rlike(HEADING), F.regexp_replace(first, HEADING_SUFFIX, ""))
     down = (Window.partitionBy("page_id").orderBy("ord")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn("team", F.last("heading", ignorenulls=True).over(down))
+    return (paragraphs.withColumn("players", names).where(~first.rlike(NOISE) & (first != ""))
+            .withColumn("heading", heading)
+            .withColumn("team", F.last("heading", ignorenulls=True).over(down))
+            .where(F.col("heading").isNull() & F.col("team").isNotNull()
+                   & ~F.col("team").contains("Below")))
 
 
 def fill_down_team(paragraphs: DataFrame) -> DataFrame:
-    """Each paragraph tagged with the nearest heading's team at or above it.
-
-    Rows above the first heading, the headings and rows of teams containing
-    'Below' are dropped.
-    """
-    tagged = _carry_team(paragraphs.withColumn("heading", _heading_team(F.col("text"))))
-    return (tagged.where(F.col("heading").isNull() & F.col("team").isNotNull()
-                         & ~F.col("team").contains("Below"))
-            .select("page_id", "ord", "text", "team"))
+    """Text of each roster line, unchanged, with its team: the rows of ``classify_roster_lines``."""
+    return _team_lines(paragraphs).select("page_id", "ord", "text", "team")
 
 
 def classify_roster_lines(paragraphs: DataFrame) -> DataFrame:
     """Roster lines of primary pages: team, position (F/D/G by name count), line, names.
 
-    Noise paragraphs and blank ones are dropped before team headings are
-    carried down; then headings, rows before the first heading and teams
-    containing 'Below' are dropped, and lines are numbered per team and position.
+    Lines are numbered within their page, team and position.
     """
-    players = F.split(F.col("text"), LINE_SEPARATOR, -1)
-    size = F.size(players)
+    size = F.size("players")
     pos = F.when(size == 3, "F").when(size == 2, "D").when(size == 1, "G")
-    header = F.get(players, 0)
-    noise = header.rlike(NOISE_DIGIT) | header.rlike(NOISE_START) | (trim_unicode(header) == "")
-    lines = (paragraphs.select("page_id", "slate_id", "ord", players.alias("players"),
-                               pos.alias("pos"), header.alias("header"))
-             .where(~noise)
-             .withColumn("heading", _heading_team(F.col("header"))))
-    lines = _carry_team(lines).where(
-        F.col("heading").isNull() & F.col("team").isNotNull() & ~F.col("team").contains("Below"))
     depth = Window.partitionBy("page_id", "team", "pos").orderBy("ord")
-    return lines.select("page_id", "slate_id", "ord", "team", "pos",
-                        F.row_number().over(depth).alias("line"), "players")
+    return _team_lines(paragraphs).withColumn("pos", pos).select(
+        "page_id", "slate_id", "ord", "team", "pos", F.row_number().over(depth).alias("line"), "players")
 
 
 def explode_roster(lines: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +12,7 @@ from icecap.operators.skaters import score_skater_games
 from icecap.rules import DEFAULT_RULES, Rules
 from icecap.session import scratch_path
 from icecap.sources.feeds import FeedTables
-from icecap.sources.history import HistoryStore
-
-
-@dataclass
-class ScoredLoad:
-    games: DataFrame
-    skaters: DataFrame
-    goalies: DataFrame
+from icecap.sources.history import HistoryStore, ScoredLoad
 
 
 def _counted(tables: FeedTables, games: DataFrame | None, info: DataFrame) -> DataFrame:
@@ -99,6 +90,14 @@ def append_history(store: HistoryStore, load: ScoredLoad, game_info: DataFrame)
     store.append("games", with_result_time(load.games, game_info))
 
 
+def store_history(tables: FeedTables, root: str, rules: Rules = DEFAULT_RULES) -> HistoryStore:
+    """Score every counted game once and store it under ``root``."""
+    store = HistoryStore(tables.spark, root)
+    load = score_and_stage(tables, scratch_path(tables.spark, "scores"), rules=rules)
+    append_history(store, load, tables.game_info())
+    return store
+
+
 def ingest_candidates(schedule: DataFrame, store: HistoryStore, as_of=None) -> DataFrame:
     """Regular-season games before ``as_of`` that the store lacks.
 

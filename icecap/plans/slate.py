@@ -35,8 +35,8 @@ log = logging.getLogger(__name__)
 class SlateJob:
     """All slate-side stages over one folder of tables.
 
-    ``history`` is the scored history to take form from (for example the
-    stored tables); by default every counted game of the same folder is scored
+    ``history`` is the scored history to take form from (for example
+    ``HistoryStore.scores_for_form``); by default every counted game of the same folder is scored
     once and staged. The player pool is staged too: both are written under the
     shared checkpoint folder and read back, which cuts the lineage (a lost
     executor recomputes from the staged files) and keeps each stage's plan small.
@@ -103,8 +103,11 @@ class SlateJob:
 
     @cached_property
     def off_slate_players(self) -> DataFrame:
+        """Listed players of teams outside the contest, for slates that use the primary page."""
         off = self.t.off_slate_teams().select("slate_id", "team").distinct()
-        rows = self.listed.join(off, ["slate_id", "team"], "inner")
+        primary = self.sources.where(F.col("source") == "primary").select("slate_id")
+        rows = (self.listed.join(off, ["slate_id", "team"], "inner")
+                .join(primary, "slate_id", "left_semi"))
         resolved = sa.resolve_aliases(rows, self.t.name_aliases(), "player", "player")
         return resolved.select("slate_id", "player", "team")
 

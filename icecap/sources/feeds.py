@@ -51,14 +51,19 @@ class FeedTables:
 
     Tables are read lazily and each accessor returns a fresh DataFrame, so a
     job only scans what it uses and the scan only reads the columns it needs.
+    ``others`` holds tables that come from elsewhere, such as landed CSV files, by name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
+                 others: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.fmt = fmt
+        self.others = others or {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self.others:
+            return self.others[name]
         return read_table(self.spark, f"{self.folder}/{name}.{self.fmt}", name, self.fmt)
 
     def plays(self) -> DataFrame:

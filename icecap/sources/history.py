@@ -10,9 +10,13 @@ is appended beside the old one, and reads show the newest of each game.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from icecap.rules import FormRules
+
 GAMES_SCHEMA = ("game_id BIGINT, session STRING, game_time STRING, game_date DATE, "
                 "home_score INT, away_score INT, attendance INT, fetched_at TIMESTAMP, season INT")
 SKATERS_SCHEMA = ("player STRING, position STRING, game_id BIGINT, team STRING, "
@@ -29,6 +33,30 @@ TABLES = {
     "goalie_dfs": (GOALIES_SCHEMA, ["game_id", "player", "fetched_at"]),
 }
 
+# Each skater's games since October 2021, numbered newest first.
+GAMES_NEWEST_FIRST = """
+SELECT player, game_id, game_date, fpts,
+       row_number() OVER (PARTITION BY player
+                          ORDER BY game_date DESC, game_id DESC, fpts DESC NULLS LAST) AS gm
+FROM skater_dfs JOIN games USING (game_id)
+WHERE session = 'R' AND game_date >= DATE '2021-10-01'
+"""
+
+
+@dataclass
+class ScoredLoad:
+    """Games with their skater and goalie scores."""
+
+    games: DataFrame
+    skaters: DataFrame
+    goalies: DataFrame
+
+
+def season_of(day: str) -> int:
+    """Season that a date (yyyy-mm-dd) belongs to, such as 20212022; seasons change in August."""
+    start = int(day[:4]) - (int(day[5:7]) < 8)
+    return start * 10000 + start + 1
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -73,14 +101,17 @@ class HistoryStore:
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows whose key is not stored yet (one writer at a time).
 
-        Only the seasons of ``rows``, a handful of numbers, are read back for that.
+        Only the seasons of ``rows``, a handful of numbers, are read back for that. The
+        first append has nothing to compare with, so it computes ``rows`` just once.
         """
         schema, key = TABLES[name]
         columns = [c.split()[0] for c in schema.split(", ")]
-        seasons = [r["season"] for r in rows.select("season").distinct().collect()]
-        stored = self._rows(name).where(F.col("season").isin(seasons)).select(*key)
-        fresh = rows.select(*columns).join(stored, key, "left_anti")
-        (fresh.write.mode("append").partitionBy("season").parquet(self.path(name)))
+        fresh = rows.select(*columns)
+        if _exists(self.spark, self.path(name)):
+            seasons = [r["season"] for r in rows.select("season").distinct().collect()]
+            stored = self._rows(name).where(F.col("season").isin(seasons)).select(*key)
+            fresh = fresh.join(stored, key, "left_anti")
+        fresh.write.mode("append").partitionBy("season").parquet(self.path(name))
 
     def append_failures(self, failed: DataFrame) -> None:
         """Append failed games to the headerless CSV failure log."""
@@ -92,8 +123,25 @@ class HistoryStore:
             return self.spark.createDataFrame([], FAILURES_SCHEMA)
         return self.spark.read.schema(FAILURES_SCHEMA).csv(self.path("failure_log"))
 
-    def query(self, sql: str) -> DataFrame:
-        """Run SQL over the stored tables, visible as ``games``, ``skater_dfs``, ``goalie_dfs``."""
+    def scores_for_form(self, rules: FormRules = FormRules()) -> ScoredLoad:
+        """Stored games and scores, limited to the seasons that recent form may use."""
+        first = season_of(rules.skater_since)
+        earliest = min(first, rules.goalie_from_season)
+        return ScoredLoad(self.games().where(F.col("season") >= earliest),
+                          self.skaters().where(F.col("season") >= first),
+                          self.goalies().where(F.col("season") >= rules.goalie_from_season))
+
+    def query(self, sql: str = GAMES_NEWEST_FIRST) -> DataFrame:
+        """Run SQL over the stored tables, visible as ``games``, ``skater_dfs``, ``goalie_dfs``.
+
+        The names exist in a session of their own, so the caller's views of the same
+        names stay as they are.
+        """
+        session = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        store = HistoryStore(session, self.root)
         for name in TABLES:
-            self.read(name).createOrReplaceTempView(name)
-        return self.spark.sql(sql)
+            store.read(name).createOrReplaceTempView(name)
+        return session.sql(sql)

@@ -11,7 +11,7 @@ the stored one together with the goalie scores that depend on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icecap.operators.games import games_to_load, latest_game_info
@@ -38,18 +38,24 @@ def ingest_batch(tables: FeedTables, store: HistoryStore, info: DataFrame, as_of
     append_history(store, load, info)
 
 
+def landed_stream(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
+                  files_per_batch: int | None = None) -> DataFrame:
+    """A landed table as a file stream; ``path`` is a folder or one file."""
+    reader = spark.readStream.schema(SCHEMAS[table]).format(fmt)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(jpath).isFile():  # a stream starts from a folder
+        return reader.option("pathGlobFilter", jpath.getName()).load(jpath.getParent().toString())
+    return reader.load(path)
+
+
 def run_game_stream(tables: FeedTables, game_info_path: str, store: HistoryStore,
                     checkpoint: str, as_of=None, rules: Rules = DEFAULT_RULES,
                     fmt: str = "parquet") -> None:
     """Process every result file of ``game_info_path``, a folder or one file, not yet seen, then stop."""
-    spark = tables.spark
-    reader = spark.readStream.schema(SCHEMAS["game_info"]).format(fmt)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(game_info_path)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if files.getFileStatus(path).isFile():  # a stream starts from a folder
-        stream = reader.option("pathGlobFilter", path.getName()).load(path.getParent().toString())
-    else:
-        stream = reader.load(game_info_path)
+    stream = landed_stream(tables.spark, game_info_path, "game_info", fmt)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(tables, store, batch, as_of, rules)

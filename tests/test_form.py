@@ -38,7 +38,7 @@ def test_worked_form_cases(spark):
     assert (t.n, t.avg_fpts, t.max_fpts) == (20, 11.5, 21.0)
     assert t.sd_pct == pytest.approx(0.514442, abs=1e-6)
     assert form["Zeros"].avg_fpts == 0.0 and form["Zeros"].sd_pct is None
-    assert form["Gap"].avg_fpts is None and form["Gap"].sd_pct is None
+    assert form["Gap"].avg_fpts is None and form["Gap"].sd_pct is None and form["Gap"].max_fpts is None
 
 
 def test_goalie_window_of_fifteen(spark):
@@ -111,7 +111,7 @@ def _window_reference(history, games_by_role):
             "player", "role", "game_id", "game_date", "fpts",
             F.row_number().over(order).alias("k"),
             F.count(F.lit(1)).over(frame).alias("n"), avg.alias("avg_fpts"),
-            F.max("fpts").over(frame).alias("max_fpts"),
+            F.when(complete | F.lit(role == "goalie"), F.max("fpts").over(frame)).alias("max_fpts"),
             F.try_divide(F.stddev_samp("fpts").over(frame), avg).alias("sd_pct"),
             F.lead("game_date").over(order).alias("next_date")))
     return parts[0].unionByName(parts[1])

@@ -46,7 +46,7 @@ def test_worked_roster_page(spark):
     df = spark.createDataFrame([(1, 1, i, t) for i, t in enumerate(paragraphs)],
                                "page_id long, slate_id long, ord int, text string")
     lines = ro.classify_roster_lines(df)
-    got = [(r.ord, r.team, r.pos, r.line, [p.strip() for p in r.players])
+    got = [(r.ord, r.team, r.pos, r.line, r.players)
            for r in lines.orderBy("ord").collect()]
     assert got == [
         (4, "Otters", "F", 1, ["Al Ames", "Jean-Luc Bay", "Cy Cole"]),
@@ -59,7 +59,21 @@ def test_worked_roster_page(spark):
     players = [r.player for r in ro.explode_roster(lines).orderBy("ord").collect()]
     assert players[:3] == ["Al Ames", "Jean-Luc Bay", "Cy Cole"]
     filled = ro.fill_down_team(df).select("ord", "team").orderBy("ord").collect()
-    assert [(r.ord, r.team) for r in filled] == [(o, "Otters") for o in range(4, 9)]
+    assert [(r.ord, r.team) for r in filled] == [(o, "Otters") for o in range(4, 8)]
+
+
+def test_noise_separators_and_headings(spark):
+    # Made-up paragraphs: noise words and digits anywhere in the first name, odd separators.
+    paragraphs = ["Gulls Projected Lineup", "  Al Ames- Bo Bay –Cy Cole ", "Coach says Listen -- Di Dunn", "Ed Eng 2 -- Fay Ford",
+                  "Gus Gray -- Watch him", " \u00a0", "watch Hal–Hunt", "Scratched projected lineup", "Ike-Ives"]
+    df = spark.createDataFrame([(1, 1, i, t) for i, t in enumerate(paragraphs)],
+                               "page_id long, slate_id long, ord int, text string")
+    expected = [(1, "F", 1, ["Al Ames", "Bo Bay", "Cy Cole"]), (4, "D", 1, ["Gus Gray", "Watch him"]),
+                (6, "G", 1, ["watch Hal–Hunt"]), (8, "G", 2, ["Ike-Ives"])]
+    lines = ro.classify_roster_lines(df).orderBy("ord").collect()
+    assert [(r.ord, r.pos, r.line, r.players) for r in lines] == expected
+    filled = ro.fill_down_team(df).orderBy("ord").collect()
+    assert [(r.ord, r.text, r.team) for r in filled] == [(o, paragraphs[o], "Gulls") for o, *_ in expected]
 
 
 def test_name_keys(spark):

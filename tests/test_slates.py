@@ -64,7 +64,7 @@ def job(spark, tmp_path_factory):
         "slates": [(1, DAY, "Main"), (2, DAY, "Early"), (3, DAY, "Late")],
         "roster_pages": PAGES, "salary_files": salary_rows(), "exclusions": [],
         "name_aliases": [("Jean-Luc Bay", "Jean Luc Bay"), ("Alan Ames", "Al Ames")],
-        "off_slate_teams": [(1, "Gulls")]}
+        "off_slate_teams": [(1, "Gulls"), (2, "Otters")]}
     for name, rows in tables.items():
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
     games = spark.createDataFrame([(g, dt.date(2022, 12, g), 20222023, "R") for g in (1, 2, 3, 4)],
