@@ -6,21 +6,25 @@
 2. Every block gets a flat graph: a vector keeps its nearest neighbour, drops all others
    that this one is clearly nearer to, and goes on with the next. The adjacency lists that
    a vector has from all its shards are united.
-3. Every vector is searched in each of its shards: best-first from the medoids of the
-   blocks, then onwards from every vector found within range until no more turn up. Two
-   blocks of one shard have no common graph and are compared directly.
-4. Found pairs are verified in double precision and counted in the first shard that both
-   vectors share. A task passes on one count and one link per vector, never its pairs, so
+3. Every vector is searched in each of its shards: best-first from the medoid and its own
+   neighbours, then onwards from every vector found within range until no more turn up.
+   Two blocks of one shard have no common graph and are compared directly.
+4. The search goes on across shards: a vector with links to vectors that are at home in
+   another shard is compared there as well. Only these newcomers cost work.
+5. Found pairs are verified in double precision and counted once, in the first shard where
+   both meet. A task passes on one count and one link per vector, never its pairs, so
    a large group of copies costs no more rows than any other vectors.
-5. The recall is audited against brute force for a fixed number of vectors; while it is
-   too low, all is done again with more overlap and larger shards, at last with a direct
-   comparison of all pairs.
+6. The recall is audited against brute force for a fixed number of vectors. While it is too
+   low, every vector also goes to the shards of its next nearest centres; what was found
+   before stays.
 
 Equal vectors are one node with a weight.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,6 +32,8 @@ from pyspark.sql import functions as F
 
 from icecap.llm.common import connected_groups, joined_up, over_groups, staged
 
+log = logging.getLogger(__name__)
+
 #: Vectors per centre, and the most centres; beyond these, shards have more blocks.
 SHARD, MOST_CENTRES = 400, 4096
 #: Sampled vectors per centre that the centres are fitted on.
@@ -38,6 +44,8 @@ BLOCK = 1000
 DEGREE, SLACK = 24, 1.2
 #: Vectors that a search expands before it turns to those in range.
 STEPS = 24
+#: Shards that every vector is searched in at first.
+OVERLAP = 2
 #: Vectors whose links are checked by brute force, drawn evenly and once more by their links,
 #: and the part of the links that must be found.
 AUDITED, RECALL = 1024, 0.98
@@ -45,10 +53,14 @@ AUDITED, RECALL = 1024, 0.98
 
 def matrix(vectors: pd.Series, width: int | None = None) -> np.ndarray:
     """Unit vectors as rows, shorter ones filled up with zeros."""
-    width = width or max(map(len, vectors), default=1)
-    out = np.zeros((len(vectors), width))
-    for row, v in zip(out, vectors):
-        row[:len(v)] = v[:width]
+    longest = max(map(len, vectors), default=1)
+    width = width or longest
+    if len(vectors) and width == longest == min(map(len, vectors)):
+        out = np.stack(vectors.to_numpy())
+    else:
+        out = np.zeros((len(vectors), width))
+        for row, v in zip(out, vectors):
+            row[:len(v)] = v[:width]
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-300)
 
 
@@ -61,13 +73,17 @@ def fit_centres(nodes: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     drawn = nodes.orderBy(F.xxhash64("node"), "node").limit(k * SAMPLED).select("vector").toPandas()
     points = matrix(drawn["vector"])
     centres = points[:k]
+
+    def nearest_centre() -> np.ndarray:
+        return np.concatenate([(points[i:i + 4096] @ centres.T).argmax(axis=1) for i in range(0, len(points), 4096)])
+
     for _ in range(4):
-        own = (points @ centres.T).argmax(axis=1)
+        own = nearest_centre()
         sums = np.zeros_like(centres)
         np.add.at(sums, own, points)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(length > 1e-9, sums / np.maximum(length, 1e-9), centres)
-    own = (points @ centres.T).argmax(axis=1)
+    own = nearest_centre()
     means = np.zeros_like(centres)
     np.add.at(means, own, points)
     means /= np.maximum(np.bincount(own, minlength=k), 1)[:, None]
@@ -94,63 +110,98 @@ def pruned_neighbours(unit: np.ndarray) -> list[np.ndarray]:
 
 
 def search(unit: np.ndarray, edges: np.ndarray, starts: list[int], least: float) -> np.ndarray:
-    """Which rows (columns) a search for every row finds within range of it."""
+    """Which rows (columns) a search for every row finds within range of it.
+
+    It starts from the given rows and from the row's own neighbours.
+    """
     n = len(unit)
     rows = np.arange(n)
-    near = np.full((n, n), -np.inf)
-    near[:, starts] = unit @ unit[starts].T
-    opened = np.zeros((n, n), bool)
+    seen, within = np.eye(n, dtype=bool), np.zeros((n, n), bool)
+    ahead = np.full((n, n), -np.inf, np.float32)
 
     def reach(new: np.ndarray) -> None:
-        a, b = np.nonzero(new & np.isneginf(near))
+        a, b = np.nonzero(new & ~seen)
         for i in range(0, len(a), 100_000):
             p, q = a[i:i + 100_000], b[i:i + 100_000]
-            near[p, q] = np.einsum("ij,ij->i", unit[p], unit[q])
-
-    for _ in range(min(STEPS, n)):
-        best = np.where(opened, -np.inf, near).argmax(axis=1)
-        opened[rows, best] = True
+            near = np.einsum("ij,ij->i", unit[p], unit[q])
+            seen[p, q], within[p, q], ahead[p, q] = True, near >= least, near
+
+    reach(edges)
+    first = np.zeros((n, n), bool)
+    first[:, starts] = True
+    reach(first)
+    for _ in range(min(STEPS, n - 1)):
+        best = ahead.argmax(axis=1)
+        ahead[rows, best] = -np.inf
         reach(edges[best])
-    while (todo := (near >= least) & ~opened).any():
-        opened |= todo
-        reach(todo.astype(np.float32) @ edges.astype(np.float32) > 0)
-    return near >= least
-
-
-def linked_nodes(nodes: DataFrame, centres: np.ndarray, shard_of: np.ndarray, overlap: int, least: float,
-                 direct: bool = False) -> DataFrame:
-    """node, links (weight of all nodes found within range) and root (a node that it reaches).
-
-    ``shard_of`` names the shard of every centre. With ``direct``, all pairs of a shard are compared.
-    """
-    overlap = min(overlap, len(centres))
-
+    links = edges.astype(np.float32)
+    done = np.zeros((n, n), bool)
+    while len(todo := np.flatnonzero((within & ~done).any(axis=1))):
+        new = np.zeros((n, n), bool)
+        new[todo] = (within & ~done)[todo].astype(np.float32) @ links > 0
+        done |= within
+        reach(new)
+    return within
+
+
+def nearest_shards(nodes: DataFrame, centres: np.ndarray, shard_of: np.ndarray, first: int, last: int) -> DataFrame:
+    """node, home (shard of the nearest centre) and fresh (shards of the nearest centres from first to last)."""
     @F.pandas_udf("array<int>")
-    def nearest_shards(vectors: pd.Series) -> pd.Series:
+    def ranked(vectors: pd.Series) -> pd.Series:
         near = matrix(vectors, centres.shape[1]) @ centres.T
-        nearest = np.argsort(-near, axis=1, kind="stable")[:, :overlap]
-        return pd.Series(list(np.sort(shard_of[nearest], axis=1).astype(np.int32)))
+        return pd.Series(list(shard_of[np.argsort(-near, axis=1, kind="stable")[:, :last]].astype(np.int32)))
+
+    return nodes.select("node", ranked("vector").alias("ranked")).select(
+        "node", F.col("ranked")[0].alias("home"),
+        F.array_distinct(F.slice("ranked", first + 1, last - first)).alias("fresh"))
+
 
-    placed = staged(nodes.withColumn("shards", nearest_shards("vector"))
-                    .withColumn("shard", F.explode(F.array_distinct("shards"))), "vector-shards")
-    sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = placed.join(F.broadcast(sizes), "shard").withColumn(
+def in_blocks(nodes: DataFrame, places: DataFrame) -> DataFrame:
+    """Nodes once per shard and its number of blocks, for all shards that a node is new in."""
+    each = places.withColumn("shard", F.explode(F.array_union("before", "fresh"))).withColumn(
+        "new", F.array_contains("fresh", F.col("shard")))
+    sizes = each.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
+                                      F.max("new").alias("any_new")).where("any_new").drop("any_new")
+    return each.join(F.broadcast(sizes), "shard").join(nodes, "node").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks").cast("long")).cast("int"))
 
+
+def with_neighbours(nodes: DataFrame, places: DataFrame) -> DataFrame:
+    """Adds ``near``: the neighbours that a node has in the graphs of all its shards."""
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
         unit, own = matrix(pdf["vector"]), pdf["node"].to_numpy()
         return pd.DataFrame({"node": own, "near": [own[x] for x in pruned_neighbours(unit)]})
 
-    blocks = placed.select("shard", "block", "node", "vector").repartition("shard", "block") \
+    blocks = in_blocks(nodes, places).select("shard", "block", "node", "vector").repartition("shard", "block") \
         .sortWithinPartitions("shard", "block")
     graph = blocks.mapInPandas(lambda b: over_groups(b, ["shard", "block"], build), "node long, near array<long>") \
         .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    return nodes.join(graph, "node")
+
+
+def among(sets: pd.Series) -> np.ndarray:
+    """Rows by distinct members: 1 where the row's set holds the member."""
+    sizes = sets.map(len).to_numpy()
+    members, at = np.unique(np.concatenate([*sets, np.empty(0, np.int32)]), return_inverse=True)
+    out = np.zeros((len(sets), len(members)), np.float32)
+    out[np.repeat(np.arange(len(sets)), sizes), at] = 1
+    return out
 
+
+def linked_nodes(nodes: DataFrame, places: DataFrame, least: float) -> DataFrame:
+    """Links that nodes have through the shards they are new in.
+
+    ``places`` has per node its ``home``, the shards it was searched in ``before`` and the
+    ``fresh`` ones. Returns node, links (weight of all nodes newly found within range), root
+    (a node that it reaches) and ahead (homes of the found nodes that it hasn't been in).
+    """
     def find(pdf: pd.DataFrame) -> pd.DataFrame:
         shard, low, high = (pdf[c].iloc[0] for c in ("shard", "low", "high"))
         unit, own, block = matrix(pdf["vector"]), pdf["node"].to_numpy(), pdf["block"].to_numpy()
-        if direct or low != high:
-            found = unit @ unit.T >= least
+        new = pdf["new"].to_numpy()
+        if low != high or not new.all():
+            found = np.zeros((len(pdf), len(pdf)), bool)
+            found[new] = unit[new] @ unit.T >= least
         else:
             order = np.argsort(own)
             edges = np.zeros((len(pdf), len(pdf)), bool)
@@ -161,27 +212,40 @@ def linked_nodes(nodes: DataFrame, centres: np.ndarray, shard_of: np.ndarray, ov
             edges |= edges.T
             medoid = (unit @ unit.sum(axis=0)).argmax()
             found = search(unit, edges, [medoid], least)
-        # A pair counts in one place: the first shard of both, and the group of their two blocks.
         found |= found.T
         np.fill_diagonal(found, False)
         length = pdf["vector"].map(len).to_numpy()
         found &= length[:, None] == length
         if low != high:
             found &= block[:, None] != block
-        shards = np.stack(pdf["shards"].to_numpy())
-        for a in shards.T:
-            for b in shards.T:
-                found &= (a[:, None] != b) | (a[:, None] >= shard)
-        return pd.DataFrame({"node": own, "links": found @ pdf["weight"].to_numpy(np.int64),
-                             "root": own[joined_up(found)]})
+        # A pair counts in one place: the first shard that both are in, unless they met before.
+        before = among(pdf["before"])
+        sooner = among(pd.Series([s[s < shard] for s in pdf["shards"]]))
+        found &= (before @ before.T == 0) & (sooner @ sooner.T == 0)
+        homes, at = np.unique(pdf["home"], return_inverse=True)
+        led = found.astype(np.float32) @ np.eye(len(homes), dtype=np.float32)[at] > 0
+        ahead = [np.setdiff1d(homes[x], s) if x.any() else homes[:0] for x, s in zip(led, pdf["shards"])]
+        out = pd.DataFrame({"node": own, "links": found @ pdf["weight"].to_numpy(np.int64),
+                            "root": own[joined_up(found)], "ahead": ahead})
+        return out[out["links"] > 0]
 
     keys = ["shard", "low", "high"]
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    groups = (placed.join(graph, "node").withColumn("other", F.explode(others))
+    groups = (in_blocks(nodes, places).withColumn("other", F.explode(others))
               .select("shard", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                      "block", "node", "vector", "weight", "shards", "near")
+                      "block", "node", "vector", "weight", "near", "home", "new", "before",
+                      F.array_union("before", "fresh").alias("shards"))
               .repartition(*keys).sortWithinPartitions(*keys))
-    return groups.mapInPandas(lambda b: over_groups(b, keys, find), "node long, links long, root long")
+    return groups.mapInPandas(lambda b: over_groups(b, keys, find), "node long, links long, root long, ahead array<int>")
+
+
+def moved_on(places: DataFrame, further: DataFrame) -> DataFrame:
+    """Places after a search: its shards are done, those in ``further`` (node, ahead) are next."""
+    ahead = further.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("ahead"))).alias("ahead"))
+    done = F.array_union("before", "fresh")
+    return places.join(ahead, "node", "left").select(
+        "node", "home", done.alias("before"),
+        F.coalesce(F.array_except("ahead", done), F.array().cast("array<int>")).alias("fresh"))
 
 
 def audited_recall(nodes: DataFrame, found: DataFrame, least: float) -> float:
@@ -237,16 +301,26 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     rows = rows.withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     nodes = staged(rows.dropna(subset=["node"]).groupBy("node").agg(
         F.first("vector").alias("vector"), F.count("*").alias("weight")), "vectors")
-    n, overlap, close, direct = nodes.count(), 2, least, False
+    n = nodes.count()
     centres, alike = fit_centres(nodes, n) if n else (np.ones((1, 1)), np.ones((1, 1)))
+    shard_of, width = joined_up(alike >= least), OVERLAP
+    places = staged(nearest_shards(nodes, centres, shard_of, 0, width).withColumn(
+        "before", F.array().cast("array<int>")), "vector-places")
+    nodes = staged(with_neighbours(nodes, places), "vector-graph")
+    found = staged(linked_nodes(nodes, places, least), "vector-links")
+    last = found
     while True:
-        shard_of = np.zeros(len(centres), int) if direct else joined_up(alike >= close)
-        found = staged(linked_nodes(nodes, centres, shard_of, overlap, least, direct), "vector-links")
-        links = staged(found.groupBy("node").agg(F.sum("links").alias("links")), "link-counts")
-        if direct or audited_recall(nodes, links, least) >= RECALL:
+        places = staged(moved_on(places, last), "vector-places")
+        found = found.unionByName(staged(linked_nodes(nodes, places, least), "vector-links"))
+        links = staged(nodes.select("node", F.lit(0).cast("long").alias("links")).unionByName(
+            found.select("node", "links")).groupBy("node").agg(F.sum("links").alias("links")), "link-counts")
+        recall = audited_recall(nodes, links, least)
+        if recall >= RECALL or width >= len(centres):
             break
-        direct = overlap >= len(centres) or not shard_of.any()
-        overlap, close = overlap * 2, 2 * close - 1
+        last = nearest_shards(nodes, centres, shard_of, width, 2 * width).withColumnRenamed("fresh", "ahead")
+        width *= 2
+    if recall < RECALL:
+        log.warning("%.1f %% of the audited links were found", 100 * recall)
     groups = connected_groups(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     placed = (rows.select("id", "node").join(links.join(nodes.select("node", "weight"), "node"), "node", "left")
               .join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")))

@@ -72,12 +72,20 @@ def test_large_group_of_different_vectors_is_counted_whole(spark, monkeypatch):
     assert (found[600:] / true[600:]).mean() >= 0.98 and (found[:600] / true[:600]).mean() >= 0.98
 
 
-def test_last_pass_compares_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_vectors, "search", lambda unit, edges, starts, least: np.eye(len(unit), dtype=bool))
-    rows = made_up_vectors(2, n=300)
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(table).collect()}
-    assert got == brute_force(rows)
+def test_vectors_that_share_no_shard_are_found_by_going_on(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD", 15)
+    monkeypatch.setattr(near_vectors, "OVERLAP", 1)
+    placed, place = [], near_vectors.nearest_shards
+    monkeypatch.setattr(near_vectors, "nearest_shards", lambda *args: placed.append(args[3:]) or place(*args))
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(400, 24)), 2, axis=0) + rng.normal(size=(800, 24)) * 0.2
+    rows = list(enumerate(vectors.tolist()))
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    true = brute_force(rows)
+    assert len(placed) > 1 and placed[:2] == [(0, 1), (1, 2)]
+    assert sum(n for n, _ in got.values()) >= 0.98 * sum(n for n, _ in true.values())
+    assert all(got[i][0] <= true[i][0] for i in true)
 
 
 def test_chain_is_one_component(spark):
