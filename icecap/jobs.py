@@ -525,3 +525,54 @@ def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     from icecap.operators import alias_suggestions as al
     t = _tables(spark, data_dir)
     return al.suggest_aliases(t.box_scores(), t.salary_files(), t.name_aliases())
+
+
+def forecast_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned forecast of every skater game of the newest season."""
+    from icecap.operators import outlook
+    t = _tables(spark, data_dir)
+    path = scratch_path(spark, "skater-scores")
+    _skater_scores(spark, data_dir).write.parquet(path)
+    return outlook.forecast_points(spark.read.parquet(path), gm.counted_games(t.schedule(), t.game_info()))
+
+
+def lineup_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range of points that each goalie's best lineup may score."""
+    from icecap.operators import lineups as lu
+    from icecap.operators import outlook
+    job = _slate(spark, data_dir)
+    members = lu.assemble_lineup(job.picks, job.pool, job.goalies)
+    rules = job.rules.form
+    games = {"skater": rules.skater_games, "goalie": rules.goalie_games}
+    return outlook.lineup_outlook(members, job.form_of(members).recency(max(games.values())), games)
+
+
+def roster_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often listed players really play, by page source, role and line."""
+    from icecap.operators import accuracy as ac
+    job = _slate(spark, data_dir)
+    return ac.roster_accuracy(job.pool, job.t.slates(), job.t.box_scores(), job.t.schedule(), job.t.name_aliases())
+
+
+# --- checks of the feeds -----------------------------------------------------------
+
+def compare_feeds(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Final scores, play-by-play and box scores against each other, side by side.
+
+    Games with a disagreeing side are written to the table ``quarantine`` (by default a new
+    one under the shared checkpoint folder).
+    """
+    from icecap.operators import feed_checks as fc
+    t = _tables(spark, data_dir)
+    path = scratch_path(spark, "compared-feeds")
+    fc.compare_feeds(t.box_scores(), t.plays(), t.schedule(), t.game_info()).write.parquet(path)
+    compared = spark.read.parquet(path)
+    fc.disagreeing_games(compared).write.parquet(quarantine or scratch_path(spark, "quarantined-games"))
+    return compared
+
+
+def find_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that several players share, with their teams and site ids."""
+    from icecap.operators import feed_checks as fc
+    t = _tables(spark, data_dir)
+    return fc.find_namesakes(t.box_scores(), t.schedule(), t.salary_files(), t.name_aliases())

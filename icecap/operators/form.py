@@ -45,10 +45,10 @@ def resolve_history(history: DataFrame, aliases: DataFrame) -> DataFrame:
 ORDER = ["player", "role", "game_date", "game_id", "fpts"]
 
 
-def number_games(history: DataFrame, path: str) -> DataFrame:
+def number_games(history: DataFrame, path: str, order: list[str] = ORDER) -> DataFrame:
     """History with k: each row's place among its player-role's games, oldest first.
 
-    No task holds a whole player: rows are range-partitioned on (player, role,
+    No task holds a whole player: rows are range-partitioned on ``order`` (player, role,
     game_date, game_id, fpts), so a player with very many rows spans several
     partitions. Each row gets its partition and an id increasing within it;
     they are staged under ``path`` so a recomputed task sees the same ids.
@@ -57,7 +57,7 @@ def number_games(history: DataFrame, path: str) -> DataFrame:
     partition's offset, and k = offset + position within the partition.
     """
     spark = history.sparkSession
-    ranged = (history.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    ranged = (history.repartitionByRange(*order).sortWithinPartitions(*order)
               .select("*", F.spark_partition_id().alias("_part"),
                       F.monotonically_increasing_id().alias("_seq")))
     ranged.write.parquet(path)
@@ -77,7 +77,7 @@ def number_games(history: DataFrame, path: str) -> DataFrame:
 
 
 def rolling_form(history: DataFrame, games_by_role: dict[str, int],
-                 path: str | None = None) -> DataFrame:
+                 path: str | None = None, order: list[str] = ORDER) -> DataFrame:
     """Per player, role and game: trailing statistics over the last N games.
 
     Adds k (1 for the player's oldest game), n (games in the frame), avg_fpts
@@ -94,7 +94,7 @@ def rolling_form(history: DataFrame, games_by_role: dict[str, int],
     """
     spark = history.sparkSession
     rows = history.where(F.col("role").isin(*games_by_role))
-    numbered = number_games(rows, path or scratch_path(spark, "form"))
+    numbered = number_games(rows, path or scratch_path(spark, "form"), order)
     parts = []
     for role, n_games in games_by_role.items():
         block = F.floor((F.col("k") - 1) / n_games)
@@ -103,8 +103,8 @@ def rolling_form(history: DataFrame, games_by_role: dict[str, int],
             F.array(block, block + 1))
         spread = numbered.where(F.col("role") == role).select(
             *history.columns, "k", block.alias("_own"), F.explode(targets).alias("_block"))
-        order = Window.partitionBy("player", "role", "_block").orderBy("k")
-        frame = order.rowsBetween(-(n_games - 1), Window.currentRow)
+        in_block = Window.partitionBy("player", "role", "_block").orderBy("k")
+        frame = in_block.rowsBetween(-(n_games - 1), Window.currentRow)
         complete = F.count("fpts").over(frame) == F.count(F.lit(1)).over(frame)
         avg = F.when(complete, F.avg("fpts").over(frame))
         highest = F.max("fpts").over(frame)
@@ -114,7 +114,7 @@ def rolling_form(history: DataFrame, games_by_role: dict[str, int],
             avg.alias("avg_fpts"),
             (F.when(complete, highest) if role == "skater" else highest).alias("max_fpts"),
             F.try_divide(F.stddev_samp("fpts").over(frame), avg).alias("sd_pct"),
-            F.lead("game_date").over(order).alias("next_date"),
+            F.lead("game_date").over(in_block).alias("next_date"),
         ).where(F.col("_own") == F.col("_block")).drop("_own", "_block"))
     out = parts[0]
     for p in parts[1:]:
@@ -156,9 +156,12 @@ def recent_form(as_of: DataFrame, role: str, n_games: int) -> DataFrame:
                     F.col("game_date").alias("last_game")))
 
 
-def game_recency(rolling: DataFrame, as_of: DataFrame, block: int = 64) -> DataFrame:
+def game_recency(rolling: DataFrame, as_of: DataFrame, block: int = 64,
+                 newest: int | None = None) -> DataFrame:
     """Every earlier game of each slate and player-role, numbered newest first (gm = 1).
 
+    With ``newest``, only that many games of each.
+
     Games are joined in blocks of ``block`` consecutive games: each slate and
     player asks for the blocks up to its newest game, so a join key holds at
     most ``block`` games however many one name has, and the work follows the
@@ -166,12 +169,13 @@ def game_recency(rolling: DataFrame, as_of: DataFrame, block: int = 64) -> DataF
     """
     latest = as_of.select("slate_id", "player", "role", F.col("k").alias("k_latest"))
     last_block = F.floor((F.col("k_latest") - 1) / block)
-    wanted = latest.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_block))
-                           .alias("_block"))
+    oldest = F.lit(1) if newest is None else F.greatest(F.lit(1), F.col("k_latest") - newest + 1)
+    wanted = latest.select("*", oldest.alias("k_oldest"), F.explode(F.sequence(
+        F.floor((oldest - 1) / block), last_block)).alias("_block"))
     games = rolling.select("player", "role", "k", "game_id", "game_date", "fpts",
                            F.floor((F.col("k") - 1) / block).alias("_block"))
     return (wanted.join(games, ["player", "role", "_block"], "inner")
-            .where(F.col("k") <= F.col("k_latest"))
+            .where(F.col("k").between(F.col("k_oldest"), F.col("k_latest")))
             .select("slate_id", "player", "role", "game_id", "game_date", "fpts",
                     (F.col("k_latest") - F.col("k") + 1).cast("int").alias("gm")))
 
@@ -207,5 +211,5 @@ class FormTables:
     def combined(self) -> DataFrame:
         return combine_form(self.skaters(), self.goalies())
 
-    def recency(self) -> DataFrame:
-        return game_recency(self.rolling, self.as_of)
+    def recency(self, newest: int | None = None) -> DataFrame:
+        return game_recency(self.rolling, self.as_of, newest=newest)
