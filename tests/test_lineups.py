@@ -229,3 +229,16 @@ def test_worked_slate_optimum_and_sheet(slate):
                     24: (89.5, 42900)}
     sheet = lu.top_lineup_sheet(ranked, members).orderBy("sheet_order").collect()
     assert [r.id for r in sheet] == [9, 13, 6, 7, 10, 11, 8, 16, 22]
+
+
+def test_one_best_lineup_is_found_without_the_table_by_id(monkeypatch):
+    """Position by position, a large group with a single best lineup needs no table of all counts."""
+    from icecap.operators import lineup_dp
+
+    monkeypatch.setattr(lineup_dp, "_first_by_id", None)
+    players = [{"id": i, "objective": 2.0 ** (i % 12) / 4, "salary": 2500 + 100 * (i % 12), "kind": "CWDW"[i % 4]}
+               for i in range(12)]
+    for p in players:
+        p.update(c=p["kind"] == "C", w=p["kind"] == "W", d=p["kind"] == "D")
+    chosen, total, spent = solve(*_columns(players), [26000])[0]
+    assert (-round(total * 400), spent) == brute_force(players, 26000) and len(chosen) == 8
