@@ -164,3 +164,26 @@ def test_block_frames_equal_plain_windows_with_a_hot_player(spark, tmp_dir):
                                                                w.next_date), k
         assert same(h.fpts, w.fpts) and same(h.avg_fpts, w.avg_fpts), k
         assert same(h.max_fpts, w.max_fpts) and same(h.sd_pct, w.sd_pct), k
+
+
+def test_slates_of_one_date_share_one_form(spark):
+    """Form is worked out per date and copied, with the rows that each slate alone would get."""
+    games = spark.createDataFrame([(g, DAY0 + dt.timedelta(g), 20222023, "R") for g in range(30)],
+                                  "game_id long, game_date date, season int, session string")
+    scores = spark.createDataFrame([(p, g, float(g % 7)) for p in ("Ann Or", "Bo Li") for g in range(30)],
+                                   "player string, game_id long, fpts double")
+    aliases = spark.createDataFrame([], "player string, dk_name string")
+    dates = {1: 22, 2: 22, 3: 25, 4: 22, 5: 25, 6: 3}
+    slates = spark.createDataFrame([(s, DAY0 + dt.timedelta(d)) for s, d in dates.items()],
+                                   "slate_id long, slate_date date")
+
+    def rows(some):
+        t = fm.FormTables(scores, scores.limit(0), games, some, aliases)
+        return t, sorted(map(tuple, t.combined().collect())), sorted(map(tuple, t.recency().collect()))
+
+    tables, combined, recency = rows(slates)
+    assert tables.as_of.count() == 2 * len(set(dates.values()))
+    alone = [rows(slates.where(F.col("slate_id") == s)) for s in dates]
+    assert combined == sorted(r for _, c, _ in alone for r in c) and len(combined) == 10
+    assert recency == sorted(r for _, _, g in alone for r in g)
+    assert len(recency) == 2 * sum(dates.values())
