@@ -2,6 +2,7 @@
 
 import itertools
 
+import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -242,3 +243,27 @@ def test_one_best_lineup_is_found_without_the_table_by_id(monkeypatch):
         p.update(c=p["kind"] == "C", w=p["kind"] == "W", d=p["kind"] == "D")
     chosen, total, spent = solve(*_columns(players), [26000])[0]
     assert (-round(total * 400), spent) == brute_force(players, 26000) and len(chosen) == 8
+
+
+def test_bounds_leave_out_no_member_of_a_best_lineup(monkeypatch):
+    """Few players reach the bounds, and the lineups stay those found among all players."""
+    from icecap.operators import lineup_dp
+
+    rng = np.random.default_rng(5)
+    walked = []
+    walk = lineup_dp.walk_positions
+    monkeypatch.setattr(lineup_dp, "walk_positions", lambda units, *rest: walked.append(len(units)) or walk(units, *rest))
+    for case in range(30):
+        n = 120
+        flags = np.array([(1, 0, 0), (0, 1, 0), (0, 0, 1), (1, 1, 0)])[rng.integers(0, 4, n)]
+        # Coarse scores make many equally good lineups.
+        salary = rng.integers(25, 95, n) * 100
+        score = np.round(salary / 600 + rng.normal(0, 2, n), case % 3)
+        # Every other case has a cap that no lineup meets.
+        pool = (np.arange(n), score, salary, *flags.T, np.ones(n, bool), [42_000, 41_500, 42_500 if case % 2 else 9_000])
+        monkeypatch.setattr(lineup_dp, "FIRST_LOOK", 28)
+        walked.clear()
+        found = solve(*pool)
+        assert case % 2 == 0 or max(walked) < 80
+        monkeypatch.setattr(lineup_dp, "FIRST_LOOK", n)
+        assert solve(*pool) == found
