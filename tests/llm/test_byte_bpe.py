@@ -1,6 +1,7 @@
 """Byte-level BPE: ids equal an independent encoder's, decoding gives the text back."""
 
 import os
+import random
 
 import pytest
 import tiktoken
@@ -26,6 +27,18 @@ def test_ids_equal_reference_encoder(ranks_path):
     assert [codec.decode(x).decode() for x in ids] == TEXTS
 
 
+def test_short_pieces_merge_without_a_heap(ranks_path, monkeypatch):
+    """Made-up words: the quick way for short pieces gives the ids of the heap."""
+    codec = byte_bpe.ByteBpe(byte_bpe.read_ranks(ranks_path))
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aaeinorst漢é1", k=rng.randint(1, 30))).encode() for _ in range(3000)]
+    monkeypatch.setattr(byte_bpe, "SHORT_PIECE", 0)
+    by_heap = [codec.merge(w) for w in words]
+    monkeypatch.setattr(byte_bpe, "SHORT_PIECE", 100)
+    monkeypatch.setattr(byte_bpe, "heapify", None)
+    assert [codec.merge(w) for w in words] == by_heap
+
+
 def test_perfect_hash_is_minimal():
     keys = [str(i).encode() for i in range(3000)]
     table = byte_bpe.PerfectHash(keys)
