@@ -1,5 +1,7 @@
 """Live skater points from made-up plays: files in any order, repeats and restarts."""
 
+from pathlib import Path
+
 from icecap.sources.feeds import SCHEMAS
 from icecap.streaming.live_points import live_skater_points, run_live_points
 
@@ -33,3 +35,5 @@ def test_events_count_once_over_files_and_restarts(spark, tmp_dir):
     land(PLAYS[:4] + PLAYS[:1])
     assert run() == EXPECTED
     assert run() == EXPECTED
+    # Counted events lie in files; no memory is kept for each of them.
+    assert not [f for f in Path(f"{tmp_dir}/checkpoint").rglob("*.delta")]
