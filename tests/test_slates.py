@@ -6,12 +6,14 @@ stale pages. All people, teams and figures are made up for the test.
 
 import datetime as dt
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from icecap.operators import quality as qa
 from icecap.operators import rosters as ro
 from icecap.operators import salaries as sa
+from icecap.plans import ingest
 from icecap.plans.ingest import ScoredLoad
 from icecap.plans.slate import SlateJob
 from icecap.rules import DEFAULT_RULES, FormRules
@@ -130,6 +132,16 @@ def test_candidates_blend_recent_and_site_averages(job):
         (1, "Al Ames", 10.0), (1, "Jean Luc Bay", 7.0), (2, "Al Ames", 10.0)]
 
 
+def test_form_of_one_role_scores_that_role_only(spark, data_root, monkeypatch):
+    staged = []
+    write = ingest.score_role
+    monkeypatch.setattr("icecap.plans.slate.score_role", lambda t, path, *a: staged.append(path) or write(t, path, *a))
+    form = SlateJob(FeedTables(spark, str(data_root / "sf0.001"))).form_of(roles=("goalie",))
+    assert sorted(p.name for p in Path(staged[0].removeprefix("file:")).iterdir()) == ["games", "goalies"]
+    both = SlateJob(FeedTables(spark, str(data_root / "sf0.001"))).form
+    assert sorted(form.goalies().collect()) == sorted(both.goalies().collect())
+
+
 def test_form_is_computed_for_rostered_players_only(job):
     listed = {(r.slate_id, r.player) for r in job.roster.collect()}
     form = job.form_of(job.roster).as_of.collect()
