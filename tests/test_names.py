@@ -14,6 +14,8 @@ CASES = [
     ("TIM.STÜTZLE", "Tim Stützle"),
     ("A.J..JANSKO", "A.J. Jansko"),
     ("tim.stützle", "Tim Stützle"),
+    ("ÅSA-LI.ÖST-BERG", "Åsa-Li Öst-Berg"),
+    ("É.J..ÖBERG", "É.J. Öberg"),
     (None, None),
 ]
 
