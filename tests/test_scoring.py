@@ -92,6 +92,23 @@ def test_empty_net_and_neutral_events_are_not_charged(spark):
     assert (end.last_period, end.overtime) == (4, 1)
 
 
+def test_saves_of_both_spellings_of_a_goalie_add_up(spark):
+    row = dict(zip([c.split()[0] for c in SCHEMAS["plays"].split(", ")], [None] * 13)) | {
+        "game_id": 1, "session": "R", "game_period": 1, "event_team": "AAA", "home_team": "AAA"}
+    shots = [tuple((row | {"event_index": i, "event_type": "GOAL" if i == 40 else "SHOT",
+                           "away_goalie": "GUS.GRAY" if i % 2 else "gus.gray"}).values()) for i in range(41)]
+    events = ev.scoring_events(spark.createDataFrame(shots, SCHEMAS["plays"]))
+    assert [tuple(r) for r in go.count_saves(events).collect()] == [(1, "Gus Gray", 40, 1, 1)]
+    assert go.count_saves(events).collect() == go.goalie_saves(go.defending_goalie(events)).collect()
+
+
+def test_skater_rows_are_shuffled_once_for_repeats_and_totals(spark):
+    rows = [("AL.AMES", "C", 1, "AAA", "BBB", 1, 9.0, 1.0, 1, 0, 2, 0)] * 2
+    box = spark.createDataFrame(rows, SCHEMAS["box_scores"])
+    totals = sk.skater_rows(box).groupBy("game_id", "player").count()
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_box_score_repeats_count_once(spark):
     row = ("ANA.ONE", "C", 7, "AAA", "BBB", 1, 15.0, 1.0, 1, 1, 3, 0)
     box = spark.createDataFrame([row, row, row[:1] + (None,) + row[2:]], SCHEMAS["box_scores"])
