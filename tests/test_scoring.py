@@ -109,6 +109,36 @@ def test_skater_rows_are_shuffled_once_for_repeats_and_totals(spark):
     assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_scored_skater_rows_are_shuffled_once_beside_large_tables(spark):
+    box = spark.createDataFrame([("AL.AMES", "C", 1, "AAA", "BBB", 1, 9.0, 1.0, 1, 0, 2, 0),
+                                 ("BO.BELL", "C", 1, "AAA", "BBB", 1, 9.0, 1.0, 1, 0, 2, 0)] * 2, SCHEMAS["box_scores"])
+    games = spark.createDataFrame([(1, 20232024)], "game_id long, season int")
+    sog = spark.createDataFrame([(1, "Al Ames", 2), (1, None, 4)], "game_id long, player string, sog long")
+    shp = spark.createDataFrame([(1, "Bo Bell", 1), (2, "Al Ames", 3)], "game_id long, player string, shp long")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        rows = sk.attach_special_points(sk.skater_rows(box, games), sog, shp)
+        # One for each of the four tables.
+        assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 4
+        assert sorted((r.player, r.season, r.sog, r.shp) for r in rows.collect()) == [
+            ("Al Ames", 20232024, 2, 0), ("Bo Bell", 20232024, 0, 1)]
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_scoring_events_hold_only_what_scores_read(spark):
+    players = dict(p1="ANA.ONE", p2="BO.TWO")
+    plays = _plays(spark, [_event(1, 1, "SHOT", **players), _event(1, 2, "GOAL", team="BBB", **players),
+                           _event(1, 3, "GEND"), _event(1, 4, "HIT")])
+    rows = ev.scoring_events(plays).orderBy("event_index").select(
+        "event_type", "home_goalie", "away_goalie", "event_player_1", "event_player_2", "game_strength_state")
+    assert [tuple(r) for r in rows.collect()] == [
+        ("SHOT", None, "AWAY.GOALIE", None, None, None),
+        ("GOAL", "HOME.GOALIE", None, "ANA.ONE", "BO.TWO", "5v5"), ("GEND", None, None, None, None, None)]
+
+
 def test_box_score_repeats_count_once(spark):
     row = ("ANA.ONE", "C", 7, "AAA", "BBB", 1, 15.0, 1.0, 1, 1, 3, 0)
     box = spark.createDataFrame([row, row, row[:1] + (None,) + row[2:]], SCHEMAS["box_scores"])
